@@ -60,3 +60,8 @@ def latest_responses_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 LATEST_RESPONSES_SQL = f"SELECT source, series_id, response_id, fetched_at FROM ({LATEST_USABLE_SQL})"
+
+
+ACCEPTED_RESPONSES_SQL = f"""
+SELECT response_id, source, series_id, endpoint, fetched_at, status, body FROM ({VERDICT_SQL}) WHERE verdict = 'ok'
+"""

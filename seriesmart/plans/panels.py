@@ -288,3 +288,32 @@ def dashboard_feed(blocks: DataFrame, responses: DataFrame, crimes: DataFrame, a
 def dashboard_feed_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return dashboard_feed(read_table(spark, root, "blocks"), read_table(spark, root, "api_responses"),
                           read_table(spark, root, "crimes"))
+
+
+MONTHLY_PANEL_SQL = """
+WITH lv AS (
+  SELECT CAST(date_trunc('month', obs_date) AS DATE) AS month,
+         AVG(CASE WHEN regexp_full_match(trim(value), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN CAST(trim(value) AS DOUBLE) END) AS level
+  FROM (SELECT DISTINCT series_id, obs_date, realtime_start, value FROM econ_observations
+        WHERE series_id = 'CPI_URBAN_ALL' AND realtime_start <= DATE '2025-04-18' AND realtime_end >= DATE '2025-04-18')
+  GROUP BY 1
+), inf AS (
+  SELECT a.month, CASE WHEN b.level <> 0 THEN 100.0 * (a.level / b.level - 1) END AS inflation
+  FROM lv a LEFT JOIN lv b ON b.month = a.month - INTERVAL 12 MONTH
+  WHERE a.month >= DATE '2023-01-01'
+), cr AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', clearance_date)) AS DATE) AS month, COUNT(unique_key) AS total_crimes
+  FROM crimes GROUP BY 1
+), bl AS (
+  SELECT timestamp_month AS month, CAST(SUM(transaction_count) AS BIGINT) AS total_transactions FROM blocks GROUP BY 1
+), fd AS (
+  SELECT CAST(timezone('UTC', ts) AS DATE) AS day, price,
+         ROW_NUMBER() OVER (PARTITION BY CAST(timezone('UTC', ts) AS DATE) ORDER BY ts, tick_id) AS rn
+  FROM price_ticks WHERE series_id = 'bitcoin/usd'
+), pm AS (
+  SELECT CAST(date_trunc('month', day) AS DATE) AS month, AVG(price) AS avg_price FROM fd WHERE rn = 1 GROUP BY 1
+)
+SELECT inf.month, inf.inflation, cr.total_crimes, bl.total_transactions, pm.avg_price
+FROM inf LEFT JOIN cr ON inf.month = cr.month LEFT JOIN bl ON inf.month = bl.month LEFT JOIN pm ON inf.month = pm.month
+"""

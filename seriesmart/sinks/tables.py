@@ -141,7 +141,7 @@ def insert_new_rows(spark: SparkSession, path: str, incoming: DataFrame, keys: S
         if keys:
             fresh = incoming.join(existing.select(*keys), on=list(keys), how="left_anti")
         else:
-            fresh = incoming.exceptAll(existing)
+            fresh = incoming.subtract(existing)
     counter = Observation(f"appended_{uuid.uuid4().hex[:8]}")
     fresh.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
     return int(counter.get.get("rows", 0))
