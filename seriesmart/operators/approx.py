@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.time import utc_date
 
-# Relative standard deviation of the distinct-count sketch. At 1% the estimate is within 5% of
-# the exact count with very high probability.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch. At 2% a day's estimate is within 5%
+# of the exact count at 2.5 standard deviations (about 99% of days) and within 15% at 7.5; a 1%
+# sketch is four times larger and several times slower to merge.
+DISTINCT_RSD = 0.02
 
 # Accuracy of the quantile sketch: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000

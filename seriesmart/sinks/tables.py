@@ -63,8 +63,11 @@ def replace_table(
 
     With ``allow_empty=False`` an empty result leaves the table untouched and returns 0. Partitioned
     tables are replaced whole (static overwrite), so partitions missing from the result vanish.
+    A table that does not exist yet has nothing to protect and is written in place.
     """
     spark = df.sparkSession
+    if allow_empty and not path_exists(spark, path):
+        return _write_counted(df, path, partition_by)
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
@@ -76,6 +79,8 @@ def replace_table(
         if rows == 0 and not allow_empty:
             return 0
         staged = spark.read.schema(schema or df.schema).parquet(staging)
+        if partition_by:
+            staged = staged.repartition(*[F.col(c) for c in partition_by])
         final = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             final = final.partitionBy(*partition_by)
@@ -86,6 +91,15 @@ def replace_table(
             _remove_own_staging(spark, staging)
 
 
+def _write_counted(df: DataFrame, path: str, partition_by: Sequence[str]) -> int:
+    counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return int(counter.get.get("rows", 0))
+
+
 def write_replace(df: DataFrame, path: str, columns: Sequence[ColumnSpec], allow_empty: bool = True) -> int:
     """Conform to the declaration, then replace the table."""
     conformed = conform_schema(df, columns)
