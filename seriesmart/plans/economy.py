@@ -155,8 +155,7 @@ def current_values(observations: DataFrame, as_of: datetime = DEFAULT_AS_OF) ->
     current = observations.where(
         (F.col("realtime_start") <= F.lit(today)) & (F.col("realtime_end") >= F.lit(today))
     ).select("series_id", "obs_date", "realtime_start", "value", month_start("obs_date").alias("month"))
-    clustered = current.repartition("series_id", "month")
-    unique = clustered.dropDuplicates(["series_id", "month", "obs_date", "realtime_start"])
+    unique = current.repartition("series_id", "month").distinct()
     return unique.withColumn("value", to_number(F.col("value")))
 
 

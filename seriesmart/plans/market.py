@@ -142,12 +142,14 @@ def price_offers(responses: DataFrame) -> DataFrame:
 def price_history(responses: DataFrame) -> DataFrame:
     """Full daily price history per coin pair: per day, the offer of the newest response.
 
-    The newest is the latest ``fetched_at``, then the larger ``response_id``. Days that no newer
-    response covers keep their older value.
+    The newest is the latest ``fetched_at``, then the larger ``response_id``; within that response
+    the day's first pair wins. One aggregation orders by all three, so the pick needs one shuffle.
+    Days that no newer response covers keep their older value.
     """
-    offers = price_offers(responses)
-    best = offers.groupBy("series_id", "date").agg(
-        F.max_by(F.struct("price", "response_id", "fetched_at"), F.struct("fetched_at", "response_id")).alias("b")
+    pairs = price_pairs_decoded(responses)
+    best = pairs.groupBy("series_id", F.col("day").alias("date")).agg(
+        F.max_by(F.struct("price", "response_id", "fetched_at"),
+                 F.struct("fetched_at", "response_id", (-F.col("pos")).alias("first"))).alias("b")
     )
     return best.select("series_id", "date", "b.price", "b.response_id", "b.fetched_at")
 
@@ -270,13 +272,17 @@ SELECT CAST(day AS VARCHAR) AS "timestamp", price FROM (
 """
 
 
-def price_monthly_yoy(ticks: DataFrame) -> DataFrame:
-    """Monthly mean of the daily first prices per coin pair, with year-on-year percent change."""
+def monthly_mean_price(ticks: DataFrame) -> DataFrame:
+    """Per coin pair and month: mean of the non-NULL daily first prices and the number of days."""
     daily = daily_first_tick_all_series(ticks)
-    monthly = daily.groupBy("series_id", month_start("day").alias("month")).agg(
+    return daily.groupBy("series_id", month_start("day").alias("month")).agg(
         F.avg("price").alias("avg_price"), F.count(F.lit(1)).alias("days")
     )
-    return pct_change_year_ago(monthly, "avg_price", keys=["series_id"])
+
+
+def price_monthly_yoy(ticks: DataFrame) -> DataFrame:
+    """Monthly mean of the daily first prices per coin pair, with year-on-year percent change."""
+    return pct_change_year_ago(monthly_mean_price(ticks), "avg_price", keys=["series_id"])
 
 
 def price_monthly_yoy_from_tables(spark: SparkSession, root: str) -> DataFrame:

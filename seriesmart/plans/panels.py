@@ -25,7 +25,7 @@ from seriesmart.plans.market import (
     _pairs_sql,
     daily_price,
     daily_price_all_coins,
-    price_monthly_yoy,
+    monthly_mean_price,
     price_pairs_of_latest,
     share_history,
 )
@@ -196,7 +196,7 @@ def monthly_panel(observations: DataFrame, crimes: DataFrame, blocks: DataFrame,
     incidents = count_by_month(crimes.select("clearance_date", "unique_key"), "clearance_date", "unique_key",
                                name="total_crimes", period_name="crime_month")
     transactions = blocks_monthly_totals(blocks).select(F.col("month").alias("block_month"), "total_transactions")
-    prices = price_monthly_yoy(ticks.where(F.col("series_id") == F.lit(price_series))).select(
+    prices = monthly_mean_price(ticks.where(F.col("series_id") == F.lit(price_series))).select(
         F.col("month").alias("price_month"), "avg_price")
     panel = join_series_chain(inflation, [
         ChainStep(incidents, "month", "crime_month", "left"),
