@@ -48,6 +48,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _remove_own_staging(spark: SparkSession, path: str) -> None:
+    """Remove a folder created by the current call."""
     hpath, fs = _hadoop_path(spark, path)
     fs.delete(hpath, True)
 
@@ -92,11 +93,17 @@ def replace_table(
 
 
 def _write_counted(df: DataFrame, path: str, partition_by: Sequence[str]) -> int:
+    """Write a table that did not exist; on failure remove the folder this write created."""
     counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    try:
+        writer.parquet(path)
+    except Exception:
+        if path_exists(df.sparkSession, path):
+            _remove_own_staging(df.sparkSession, path)
+        raise
     return int(counter.get.get("rows", 0))
 
 
