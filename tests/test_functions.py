@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import utc
+from tests.helpers import utc
 from seriesmart.functions import (
     as_of_utc,
     date_text,

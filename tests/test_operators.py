@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
-from conftest import utc
+from tests.helpers import utc
 from seriesmart.operators import (
     count_by_month,
     filter_current_day,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import utc
+from tests.helpers import utc
 from seriesmart.plans import chain, panels
 
 AS_OF = utc(2025, 4, 18, 12)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root, duck_for
+from tests.helpers import assert_same_rows, data_root, duck_for
 from seriesmart.plans import chain, economy, feeds, incidents, market, panels, upserts
 from seriesmart.streaming import reports as streams
 

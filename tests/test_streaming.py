@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from tests.helpers import assert_same_rows
 from seriesmart.plans import chain, feeds, incidents, market
 from seriesmart.sources.tables import read_table
 from seriesmart.streaming import (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from tests.helpers import assert_same_rows
 from seriesmart.plans import chain, economy, incidents, market, refresh, upserts
 from seriesmart.session import apply_large_input_conf, shuffle_partitions_for
 from seriesmart.sources.tables import read_table
