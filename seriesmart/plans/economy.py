@@ -148,14 +148,14 @@ SELECT series_id, obs_date, realtime_start, units, value AS value_text, {NUMBER_
 def current_values(observations: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Vintages current at today, repeated rows counted once, values typed.
 
-    Clustering on (series, month) once serves both the de-duplication and the monthly
-    aggregation that follows, so the two need a single shuffle.
+    ``distinct`` removes copies map-side before its shuffle, so a series or month holding a large
+    share of the rows is reduced before any task sees it whole.
     """
     today = today_of(as_of)
     current = observations.where(
         (F.col("realtime_start") <= F.lit(today)) & (F.col("realtime_end") >= F.lit(today))
     ).select("series_id", "obs_date", "realtime_start", "value", month_start("obs_date").alias("month"))
-    unique = current.repartition("series_id", "month").distinct()
+    unique = current.distinct()
     return unique.withColumn("value", to_number(F.col("value")))
 
 

@@ -113,13 +113,21 @@ def write_replace(df: DataFrame, path: str, columns: Sequence[ColumnSpec], allow
     return replace_table(conformed, path, allow_empty=allow_empty)
 
 
-def write_replace_partitioned(df: DataFrame, path: str, columns: Sequence[ColumnSpec], partition_col: str) -> int:
+def write_replace_partitioned(df: DataFrame, path: str, columns: Sequence[ColumnSpec], partition_col: str,
+                              files_per_partition: int = 1) -> int:
     """Conform, then truncate and load a table with one partition per value of ``partition_col``.
 
-    Rows are clustered on the partition column first, so each partition is written by one task
-    and holds few files. A NULL value gets its own partition.
+    Rows are clustered on the partition column first, so each partition holds few files. A NULL
+    value gets its own partition. For a partition too large for one task, ``files_per_partition``
+    spreads its rows over several tasks by a hash of the row, which stays the same when a task is
+    retried.
     """
-    conformed = conform_schema(df, columns).repartition(F.col(partition_col))
+    conformed = conform_schema(df, columns)
+    if files_per_partition > 1:
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in conformed.columns]), F.lit(files_per_partition))
+        conformed = conformed.repartition(F.col(partition_col), spread)
+    else:
+        conformed = conformed.repartition(F.col(partition_col))
     return replace_table(conformed, path, partition_by=[partition_col], schema=spark_schema(columns))
 
 

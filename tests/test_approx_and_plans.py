@@ -56,9 +56,11 @@ def test_today_only_sides_are_broadcast(spark, sf001):
     assert plan_of(frame).count("BroadcastExchange") >= 2
 
 
-def test_vintage_resolution_and_monthly_mean_share_one_shuffle(spark, sf001):
+def test_every_shuffle_of_the_monthly_means_is_pre_aggregated(spark, sf001):
     frame = economy.monthly_means_all_series(read_table(spark, sf001, "econ_observations"))
-    assert plan_of(frame).count("Exchange hashpartitioning") == 1
+    plan = plan_of(frame)
+    assert plan.count("Exchange hashpartitioning") == 2 and "RoundRobinPartitioning" not in plan
+    assert plan.count("HashAggregate") == 4 and "partial_avg" in plan
 
 
 def test_no_plan_runs_python_per_row(spark, sf001):
