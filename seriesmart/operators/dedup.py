@@ -1,25 +1,25 @@
 """Keyed picks and deduplication.
 
-Picks are aggregations (``max_by``/``min_by`` over an ordering struct), not windows: Spark reduces
-each partition before the shuffle, so a key holding a third of the rows still sends only one row per
-partition, and the choice is deterministic because the ordering ends in a unique column.
+A pick keeps, per key, the row that ranks first by an ordering. It is written as
+``row_number() == 1`` over a window: Spark then ranks inside each partition before the shuffle
+(a per-partition top-1), so a key holding a third of the rows, or a block of repeated copies, sends
+at most one row per partition across the network. For wide rows this is faster than an
+aggregation carrying every column in its buffer. Orderings should end in a column that separates
+rows which differ, so the pick is the same when a task is retried.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], newest: bool) -> DataFrame:
-    others = [c for c in df.columns if c not in keys]
-    payload = F.struct(*[F.col(c) for c in others])
-    ordering = F.struct(*[F.col(c) for c in order])
-    chooser = F.max_by if newest else F.min_by
-    picked = df.groupBy(*[F.col(k) for k in keys]).agg(chooser(payload, ordering).alias("__row"))
-    return picked.select(*[F.col(k) for k in keys], *[F.col(f"__row.{c}").alias(c) for c in others]).select(*df.columns)
+    ordering = [F.col(c).desc_nulls_last() if newest else F.col(c).asc_nulls_last() for c in order]
+    ranked = df.withColumn("__rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*ordering)))
+    return ranked.where(F.col("__rank") == 1).drop("__rank")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

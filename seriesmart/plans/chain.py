@@ -242,7 +242,7 @@ FROM t LEFT JOIN c ON t.date_ = CAST(c.day AS VARCHAR)
 
 def chain_txns_dedup(chain_txns: DataFrame) -> DataFrame:
     """One row per transaction hash; repeated deliveries are identical and collapse."""
-    return chain_txns.dropDuplicates(["tx_hash"])
+    return first_per_key(chain_txns, ["tx_hash"], ["block_number", "block_timestamp"])
 
 
 def chain_txns_dedup_from_tables(spark: SparkSession, root: str) -> DataFrame:

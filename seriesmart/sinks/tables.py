@@ -47,6 +47,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def _remove_own_staging(spark: SparkSession, path: str) -> None:
     """Remove a folder created by the current call."""
     hpath, fs = _hadoop_path(spark, path)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriesmart.plans.chain import DAILY_TRANSACTIONS_COLUMNS
 from seriesmart.plans.incidents import MONTHLY_INCIDENTS_COLUMNS
-from seriesmart.sinks.tables import read_back, scratch_path
+from seriesmart.sinks.tables import is_folder, read_back, scratch_path
+from seriesmart.sources.tables import table_path
 from seriesmart.streaming.ingest import read_ingested, start_price_history_stream, start_responses_ingest
 from seriesmart.streaming.rollups import (
     read_stream,
@@ -23,6 +24,10 @@ from seriesmart.streaming.rollups import (
 
 
 def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Stream a table's files: the files of a table folder, or a single-file table in ``root``."""
+    path = table_path(root, name)
+    if is_folder(spark, path):
+        return read_stream(spark, path)
     return read_stream(spark, root, f"{name}.parquet")
 
 
