@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seriesmart.functions.time import DEFAULT_AS_OF
+from seriesmart.functions.time import DEFAULT_AS_OF, timestamp_literal, today_of, utc_date
 from seriesmart.sources.responses import latest_usable_responses, validate_responses
 from seriesmart.sources.tables import read_table
 
@@ -65,3 +66,39 @@ LATEST_RESPONSES_SQL = f"SELECT source, series_id, response_id, fetched_at FROM
 ACCEPTED_RESPONSES_SQL = f"""
 SELECT response_id, source, series_id, endpoint, fetched_at, status, body FROM ({VERDICT_SQL}) WHERE verdict = 'ok'
 """
+
+
+def feed_freshness(responses: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per source and series, how current the stored feed is at ``as_of``.
+
+    ``fetches`` and ``usable`` count the responses fetched at or before ``as_of`` and the ok ones;
+    ``last_fetched_at`` and ``last_usable_at`` are the newest of each, and ``days_since_usable`` is
+    the number of UTC days from the newest usable fetch to today (NULL when none is usable). A feed
+    whose fetches keep failing shows a growing gap between the two timestamps.
+    """
+    today = today_of(as_of)
+    fetched = validate_responses(responses.where(F.col("fetched_at") <= timestamp_literal(as_of)))
+    ok = F.col("verdict") == "ok"
+    summary = fetched.groupBy("source", "series_id").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count(F.when(ok, F.lit(1))).alias("usable"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max(F.when(ok, F.col("fetched_at"))).alias("last_usable_at"),
+    )
+    return summary.withColumn(
+        "days_since_usable", F.datediff(F.lit(today), utc_date(F.col("last_usable_at"))))
+
+
+def feed_freshness_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return feed_freshness(read_table(spark, root, "api_responses"))
+
+
+FEED_FRESHNESS_SQL = f"""
+SELECT source, series_id, COUNT(*) AS fetches, COUNT(CASE WHEN verdict = 'ok' THEN 1 END) AS usable,
+       MAX(fetched_at) AS last_fetched_at, MAX(CASE WHEN verdict = 'ok' THEN fetched_at END) AS last_usable_at,
+       CAST(DATE '2025-04-18' - CAST(timezone('UTC', MAX(CASE WHEN verdict = 'ok' THEN fetched_at END)) AS DATE) AS INTEGER)
+         AS days_since_usable
+FROM ({VERDICT_SQL})
+WHERE fetched_at <= TIMESTAMPTZ '2025-04-18 12:00:00+00'
+GROUP BY 1, 2
+"""

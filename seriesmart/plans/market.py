@@ -311,3 +311,29 @@ def approx_monthly_tick_quantiles(ticks: DataFrame) -> DataFrame:
 
 def approx_monthly_tick_quantiles_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return approx_monthly_tick_quantiles(read_table(spark, root, "price_ticks"))
+
+
+def price_gaps(responses: DataFrame) -> DataFrame:
+    """Per coin pair, the UTC days inside its price-history span that no usable response covers.
+
+    The span runs from the pair's first to its last covered day. Each pair's calendar is generated
+    from its own span (one row per day), then the covered days are removed with an anti-join.
+    """
+    history = price_history(responses).select("series_id", "date")
+    spans = history.groupBy("series_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    calendar = spans.select("series_id", F.explode(F.sequence("first", "last")).alias("date"))
+    return calendar.join(history, ["series_id", "date"], "left_anti")
+
+
+def price_gaps_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return price_gaps(read_table(spark, root, "api_responses"))
+
+
+PRICE_GAPS_SQL = f"""
+WITH h AS (SELECT series_id, date FROM ({PRICE_HISTORY_SQL})),
+c AS (
+  SELECT series_id, CAST(unnest(generate_series(MIN(date), MAX(date), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM h GROUP BY series_id
+)
+SELECT c.series_id, c.date FROM c ANTI JOIN h ON c.series_id = h.series_id AND c.date = h.date
+"""

@@ -22,6 +22,8 @@ CASES = [
     (chain.chain_txns_dedup_from_tables, chain.CHAIN_TXNS_DEDUP_SQL),
     (feeds.response_validation_from_tables, feeds.RESPONSE_VALIDATION_SQL),
     (feeds.latest_responses_from_tables, feeds.LATEST_RESPONSES_SQL),
+    (feeds.feed_freshness_from_tables, feeds.FEED_FRESHNESS_SQL),
+    (market.price_gaps_from_tables, market.PRICE_GAPS_SQL),
     (market.daily_price_from_tables, market.DAILY_PRICE_SQL),
     (market.price_pairs_decoded_from_tables, market.PRICE_PAIRS_DECODED_SQL),
     (market.daily_price_all_coins_from_tables, market.DAILY_PRICE_ALL_COINS_SQL),
