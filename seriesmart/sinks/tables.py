@@ -75,30 +75,27 @@ def replace_table(
     if allow_empty and not path_exists(spark, path):
         return _write_counted(df, path, partition_by)
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    rows = _write_counted(df, staging, partition_by)
+    if rows == 0 and not allow_empty:
+        _remove_own_staging(spark, staging)
+        return 0
+    staged = spark.read.schema(schema or df.schema).parquet(staging)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        staged = staged.repartition(*[F.col(c) for c in partition_by])
+    final = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by:
+        final = final.partitionBy(*partition_by)
     try:
-        writer.parquet(staging)
-        rows = int(counter.get.get("rows", 0))
-        if rows == 0 and not allow_empty:
-            return 0
-        staged = spark.read.schema(schema or df.schema).parquet(staging)
-        if partition_by:
-            staged = staged.repartition(*[F.col(c) for c in partition_by])
-        final = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            final = final.partitionBy(*partition_by)
         final.parquet(path)
-        return rows
-    finally:
-        if path_exists(spark, staging):
-            _remove_own_staging(spark, staging)
+    except Exception as error:
+        # The target may already be cleared; the staged rows are then the only copy, so keep them.
+        raise RuntimeError(f"replacing {path} failed; the new rows are kept in {staging}") from error
+    _remove_own_staging(spark, staging)
+    return rows
 
 
 def _write_counted(df: DataFrame, path: str, partition_by: Sequence[str]) -> int:
-    """Write a table that did not exist; on failure remove the folder this write created."""
+    """Write to a path that did not exist and count the rows; on failure remove what it created."""
     counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
