@@ -112,19 +112,19 @@ def _pick_newest(rows: DataFrame) -> DataFrame:
 def latest_response(responses: DataFrame, source: str, series_id: str, as_of: datetime) -> DataFrame:
     """The newest response of one series at or before ``as_of``, whatever its status.
 
-    Returns at most one row with the stored columns, ``document`` and ``verdict``.
+    The pick runs on the stored columns, and only the picked body is parsed. Returns at most one
+    row: ``source, series_id, response_id, fetched_at, status, body, document, verdict``.
     """
     candidates = responses.where(
         (F.col("source") == F.lit(source))
         & (F.col("series_id") == F.lit(series_id))
         & (F.col("fetched_at") <= timestamp_literal(as_of))
     )
-    validated = validate_responses(candidates, keep_document=True)
-    payload = F.struct("response_id", "fetched_at", "status", "body", "document", "verdict")
-    picked = validated.groupBy("source", "series_id").agg(
+    payload = F.struct("response_id", "fetched_at", "status", "body")
+    picked = candidates.groupBy("source", "series_id").agg(
         F.max_by(payload, _newest_first(["fetched_at", "response_id"])).alias("pick")
-    )
-    return picked.select("source", "series_id", "pick.*")
+    ).select("source", "series_id", "pick.*")
+    return validate_responses(picked, keep_document=True)
 
 
 def decode_price_pairs(responses: DataFrame) -> DataFrame:
