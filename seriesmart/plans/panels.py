@@ -317,3 +317,16 @@ WITH lv AS (
 SELECT inf.month, inf.inflation, cr.total_crimes, bl.total_transactions, pm.avg_price
 FROM inf LEFT JOIN cr ON inf.month = cr.month LEFT JOIN bl ON inf.month = bl.month LEFT JOIN pm ON inf.month = pm.month
 """
+
+
+DASHBOARD_FEED_SQL = f"""
+SELECT 'block_transactions' AS metric, 'day' AS grain, CAST(date_ AS DATE) AS period,
+       CAST(total_transactions AS DOUBLE) AS value
+FROM ({DAILY_TRANSACTIONS_SQL})
+UNION ALL
+SELECT 'bitcoin_price', 'day', CAST("timestamp" AS DATE), price FROM ({DAILY_PRICE_SQL})
+UNION ALL
+SELECT 'cleared_incidents', 'month', CAST(date_trunc('month', timezone('UTC', clearance_date)) AS DATE),
+       CAST(COUNT(unique_key) AS DOUBLE)
+FROM crimes WHERE clearance_date IS NOT NULL GROUP BY 3
+"""

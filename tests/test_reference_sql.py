@@ -51,6 +51,7 @@ CASES = [
     (panels.panel_all_coins_from_tables, panels.PANEL_ALL_COINS_SQL),
     (panels.coins_with_index_from_tables, panels.COINS_WITH_INDEX_SQL),
     (panels.index_bars_trailing_year_from_tables, panels.INDEX_BARS_TRAILING_YEAR_SQL),
+    (panels.dashboard_feed_from_tables, panels.DASHBOARD_FEED_SQL),
     (upserts.share_history_upsert_from_tables, market.SHARE_HISTORY_SQL),
     (streams.daily_transactions_stream_from_tables, chain.DAILY_TRANSACTIONS_SQL),
     (streams.chain_daily_count_stream_from_tables, chain.CHAIN_DAILY_COUNTS_SQL),
