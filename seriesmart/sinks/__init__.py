@@ -6,6 +6,8 @@ from seriesmart.sinks.tables import (
     insert_new_rows,
     merge_latest,
     read_back,
+    replace_groups,
+    replace_partitions,
     replace_table,
     scratch_path,
     shared_folder,
@@ -24,6 +26,8 @@ __all__ = [
     "insert_new_rows",
     "merge_latest",
     "read_back",
+    "replace_groups",
+    "replace_partitions",
     "replace_table",
     "scratch_path",
     "shared_folder",

@@ -146,18 +146,69 @@ def read_back(spark: SparkSession, path: str, columns: Sequence[ColumnSpec] | No
     return conform_schema(spark.read.schema(schema).parquet(path).select(*[c.name for c in columns]), columns)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_col: str) -> int:
+    """Overwrite only the partitions of ``partition_col`` present in ``df``; the others stay.
+
+    The rows are staged first, then copied with dynamic partition overwrite, so a failing query
+    leaves every partition as it was. Returns the number of rows written.
+    """
+    spark = df.sparkSession
+    clustered = df.repartition(F.col(partition_col))
+    if not path_exists(spark, path):
+        return _write_counted(clustered, path, [partition_col])
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    rows = _write_counted(clustered, staging, [partition_col])
+    staged = spark.read.schema(df.schema).parquet(staging).repartition(F.col(partition_col))
+    try:
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(path))
+    except Exception as error:
+        raise RuntimeError(f"replacing partitions of {path} failed; the new rows are kept in {staging}") from error
+    _remove_own_staging(spark, staging)
+    return rows
+
+
+def _touched(spark: SparkSession, path: str, incoming: DataFrame, partition_col: str | None) -> DataFrame | None:
+    """Stored rows a merge can change: all of them, or only the partitions ``incoming`` touches."""
+    if not path_exists(spark, path):
+        return None
+    existing = spark.read.schema(incoming.schema).parquet(path)
+    if partition_col is None:
+        return existing
+    return existing.join(incoming.select(partition_col).distinct(), partition_col, "left_semi")
+
+
 def merge_latest(
-    spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]
+    spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str], order: Sequence[str],
+    partition_col: str | None = None,
 ) -> int:
     """Upsert: per key, keep the row with the greatest ``order`` among the table and ``incoming``.
 
     The result does not depend on how rows were split into merges, and merging the same rows again
-    changes nothing. Returns the table's row count after the merge.
+    changes nothing. With ``partition_col`` (which the keys must determine) the table is partitioned
+    by it and only partitions the new rows touch are read and rewritten. Returns the number of rows
+    written.
     """
-    rows = incoming
-    if path_exists(spark, path):
-        rows = spark.read.schema(incoming.schema).parquet(path).unionByName(incoming)
-    return replace_table(latest_per_key(rows, keys, order), path, schema=incoming.schema)
+    existing = _touched(spark, path, incoming, partition_col)
+    rows = incoming if existing is None else existing.unionByName(incoming)
+    merged = latest_per_key(rows, keys, order)
+    if partition_col is None:
+        return replace_table(merged, path, schema=incoming.schema)
+    return replace_partitions(merged, path, partition_col)
+
+
+def replace_groups(
+    spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], partition_col: str | None = None
+) -> int:
+    """Replace the stored rows of the updated keys with ``updates``, each the group's full new value.
+
+    With ``partition_col`` only the touched partitions are read and rewritten.
+    """
+    existing = _touched(spark, path, updates, partition_col)
+    rows = updates if existing is None else existing.join(updates.select(*keys), on=list(keys), how="left_anti").unionByName(updates)
+    if partition_col is None:
+        return replace_table(rows, path, schema=updates.schema)
+    return replace_partitions(rows, path, partition_col)
 
 
 def insert_new_rows(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str] | None = None) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seriesmart.functions.time import month_start
 from seriesmart.plans.market import price_offers
 from seriesmart.sinks.tables import merge_latest
 from seriesmart.sources.responses import RESPONSE_COLUMNS, validate_responses
@@ -47,11 +48,13 @@ def start_price_history_stream(responses: DataFrame, target: str, checkpoint: st
     """Merge each batch of market-chart responses into the per-day price history.
 
     The merge keeps, per (series_id, date), the offer with the latest ``fetched_at`` and then the
-    larger ``response_id``, so arrival order, batch sizes and replays do not change the table.
+    larger ``response_id``, so arrival order, batch sizes and replays do not change the table. The
+    history is partitioned by ``month``; a batch rewrites only the months its responses cover.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, target, price_offers(batch), ["series_id", "date"],
-                     ["fetched_at", "response_id"])
+        offers = price_offers(batch).withColumn("month", month_start("date"))
+        merge_latest(batch.sparkSession, target, offers, ["series_id", "date"], ["fetched_at", "response_id"],
+                     partition_col="month")
 
     return _start(responses, "append", merge, checkpoint, available_now)

@@ -13,13 +13,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from seriesmart.functions.time import DEFAULT_AS_OF
+from seriesmart.functions.time import DEFAULT_AS_OF, month_start
+from seriesmart.operators.rollups import count_by_month
 from seriesmart.plans.chain import DAILY_TRANSACTIONS_COLUMNS, chain_daily_counts, daily_transactions
 from seriesmart.plans.incidents import MONTHLY_INCIDENTS_COLUMNS
 from seriesmart.plans.market import daily_first_tick_all_series
-from seriesmart.operators.rollups import count_by_month
 from seriesmart.sinks.schema import conform_schema
-from seriesmart.sinks.tables import path_exists, replace_table
+from seriesmart.sinks.tables import replace_groups, replace_table
 
 
 def read_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -78,21 +78,15 @@ def start_incidents_monthly_stream(crimes: DataFrame, target: str, checkpoint: s
     return _start(rollup, "update", overwrite_touched, checkpoint, available_now)
 
 
-def merge_updated_groups(spark: SparkSession, target: str, updates: DataFrame, keys: list[str]) -> None:
-    """Replace the target's rows for the updated keys; each update row is the group's full value."""
-    rows = updates
-    if path_exists(spark, target):
-        existing = spark.read.schema(updates.schema).parquet(target)
-        rows = existing.join(updates.select(*keys), on=keys, how="left_anti").unionByName(updates)
-    replace_table(rows, target, schema=updates.schema)
-
-
 def start_daily_first_tick_stream(ticks: DataFrame, target: str, checkpoint: str,
                                   available_now: bool = True) -> StreamingQuery:
-    """Keep each coin pair's earliest tick of the day current, late ticks included."""
-    rollup = daily_first_tick_all_series(ticks)
+    """Keep each coin pair's earliest tick of the day current, late ticks included.
+
+    The target is partitioned by ``month``; a batch rewrites only the months whose days it changed.
+    """
+    rollup = daily_first_tick_all_series(ticks).withColumn("month", month_start("day"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_updated_groups(batch.sparkSession, target, batch, ["series_id", "day"])
+        replace_groups(batch.sparkSession, target, batch, ["series_id", "day"], partition_col="month")
 
     return _start(rollup, "update", merge, checkpoint, available_now)

@@ -65,7 +65,8 @@ def test_first_tick_stream_takes_late_ticks(spark, sf001, scratch):
 def test_price_history_stream_equals_one_merge(spark, sf001, scratch):
     responses = read_table(spark, sf001, "api_responses")
     target = run_in_two_parts(spark, responses, "response_id", scratch, start_price_history_stream)
-    assert_same_rows(spark.read.parquet(target).collect(), market.price_history(responses).collect())
+    got = spark.read.parquet(target).select("series_id", "date", "price", "response_id", "fetched_at")
+    assert_same_rows(got.collect(), market.price_history(responses).collect())
 
 
 def test_ingest_routes_each_response_once(spark, sf001, scratch):
