@@ -36,7 +36,9 @@ DAILY_PRICE_COLUMNS = [
     ColumnSpec("price", "double", "The day's first price in the response"),
 ]
 
-def _pairs_sql(responses_sql: str) -> str:
+
+def price_pairs_sql(responses_sql: str) -> str:
+    """Reference SQL flattening the price pairs of the responses a subquery selects."""
     return f"""
 SELECT response_id, series_id, fetched_at, i - 1 AS pos,
        epoch_ms(CAST(pairs[i][1] AS BIGINT)) AS ts,
@@ -88,7 +90,7 @@ WITH pick AS (
   SELECT * FROM api_responses
   WHERE source = 'market_chart' AND series_id = 'bitcoin/usd' AND fetched_at <= TIMESTAMPTZ '2025-04-18 12:00:00+00'
   ORDER BY fetched_at DESC, response_id DESC LIMIT 1
-), p AS ({_pairs_sql("SELECT * FROM pick")})
+), p AS ({price_pairs_sql("SELECT * FROM pick")})
 SELECT CAST(day AS VARCHAR) AS "timestamp", price FROM (
   SELECT day, price, ROW_NUMBER() OVER (PARTITION BY day ORDER BY pos) AS rn FROM p
 ) WHERE rn = 1
@@ -106,7 +108,7 @@ def price_pairs_decoded_from_tables(spark: SparkSession, root: str) -> DataFrame
     return price_pairs_decoded(read_table(spark, root, "api_responses"))
 
 
-PRICE_PAIRS_DECODED_SQL = _pairs_sql(f"SELECT * FROM ({VERDICT_SQL}) WHERE verdict = 'ok' AND source = 'market_chart'")
+PRICE_PAIRS_DECODED_SQL = price_pairs_sql(f"SELECT * FROM ({VERDICT_SQL}) WHERE verdict = 'ok' AND source = 'market_chart'")
 
 
 def daily_price_all_coins(responses: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -124,7 +126,7 @@ def daily_price_all_coins_from_tables(spark: SparkSession, root: str) -> DataFra
 
 
 DAILY_PRICE_ALL_COINS_SQL = f"""
-WITH p AS ({_pairs_sql(f"SELECT * FROM ({LATEST_USABLE_SQL}) WHERE source = 'market_chart'")})
+WITH p AS ({price_pairs_sql(f"SELECT * FROM ({LATEST_USABLE_SQL}) WHERE source = 'market_chart'")})
 SELECT series_id, day AS date, price, response_id, fetched_at FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY series_id, day ORDER BY pos) AS rn FROM p
 ) WHERE rn = 1
@@ -192,15 +194,20 @@ def share_snapshots_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return share_snapshots(read_table(spark, root, "api_responses"))
 
 
-SHARE_SNAPSHOTS_SQL = """
+def share_snapshots_sql(condition: str = "TRUE") -> str:
+    """Reference SQL of the share snapshots among the responses meeting an extra condition."""
+    return f"""
 SELECT response_id, fetched_at, CAST(CAST(timezone('UTC', fetched_at) AS DATE) AS VARCHAR) AS date,
        TRY_CAST(json_extract_string(body, '$.data.market_cap_percentage.btc') AS DOUBLE) AS btc_dominance,
        TRY_CAST(json_extract_string(body, '$.data.market_cap_percentage.usdt') AS DOUBLE) AS usdt_dominance
 FROM api_responses
-WHERE source = 'global' AND status = 200 AND json_valid(body)
+WHERE source = 'global' AND status = 200 AND json_valid(body) AND {condition}
 """
 
 
+SHARE_SNAPSHOTS_SQL = share_snapshots_sql()
+
+
 def share_history(responses: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """One share row per UTC day: the day's newest snapshot (larger response_id on ties)."""
     if as_of is not None:
@@ -217,14 +224,19 @@ def share_history_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return share_history(read_table(spark, root, "api_responses"))
 
 
-SHARE_HISTORY_SQL = f"""
+def share_history_sql(condition: str = "TRUE") -> str:
+    """Reference SQL of the share history over the responses meeting an extra condition."""
+    return f"""
 SELECT CAST(date AS DATE) AS date, btc_dominance, usdt_dominance, response_id FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY date ORDER BY fetched_at DESC, response_id DESC) AS rn
-  FROM ({SHARE_SNAPSHOTS_SQL})
+  FROM ({share_snapshots_sql(condition)})
 ) WHERE rn = 1
 """
 
 
+SHARE_HISTORY_SQL = share_history_sql()
+
+
 # ---------------------------------------------------------------- raw ticks
 
 

@@ -21,13 +21,13 @@ from seriesmart.plans.market import (
     DAILY_PRICE_ALL_COINS_SQL,
     DAILY_PRICE_SQL,
     PRICE_SERIES,
-    SHARE_HISTORY_SQL,
-    _pairs_sql,
+    price_pairs_sql,
     daily_price,
     daily_price_all_coins,
     monthly_mean_price,
     price_pairs_of_latest,
     share_history,
+    share_history_sql,
 )
 from seriesmart.sinks.schema import ColumnSpec
 from seriesmart.sources.responses import decode_share_snapshot, with_document
@@ -86,7 +86,7 @@ WITH t AS (
   SELECT * FROM api_responses
   WHERE source = 'market_chart' AND series_id = 'bitcoin/usd' AND fetched_at <= TIMESTAMPTZ '2025-04-18 12:00:00+00'
   ORDER BY fetched_at DESC, response_id DESC LIMIT 1
-), p AS ({_pairs_sql("SELECT * FROM pick")}),
+), p AS ({price_pairs_sql("SELECT * FROM pick")}),
 b AS (SELECT * FROM index_bars WHERE ticker = '^BRD500' AND bar_date >= DATE '2024-04-18' AND bar_date < DATE '2025-04-18')
 SELECT CAST(t.day AS VARCHAR) AS date_, t.total_transactions, p.price, b.open, b.high, b.low, b.close, b.adj_close, b.volume
 FROM t JOIN p ON t.day = p.day LEFT JOIN b ON t.day = b.bar_date
@@ -182,8 +182,7 @@ def panel_with_share_history_from_tables(spark: SparkSession, root: str) -> Data
 
 PANEL_WITH_SHARE_HISTORY_SQL = f"""
 WITH t AS ({_PRUNED_TOTALS_SQL}), pr AS ({DAILY_PRICE_SQL}),
-s AS ({SHARE_HISTORY_SQL.replace("WHERE source = 'global' AND status = 200 AND json_valid(body)",
-                                  "WHERE source = 'global' AND status = 200 AND json_valid(body) AND fetched_at <= TIMESTAMPTZ '2025-04-18 12:00:00+00'")})
+s AS ({share_history_sql("fetched_at <= TIMESTAMPTZ '2025-04-18 12:00:00+00'")})
 SELECT t.date_, t.total_transactions, pr.price, s.btc_dominance, s.usdt_dominance
 FROM t JOIN pr ON t.date_ = pr."timestamp" LEFT JOIN s ON t.date_ = CAST(s.date AS VARCHAR)
 """
