@@ -8,6 +8,7 @@ from seriesmart.sources.responses import (
     latest_response,
     latest_usable_responses,
     raise_on_http_error,
+    read_responses,
     response_verdict,
     split_validated,
     validate_responses,
@@ -24,6 +25,7 @@ __all__ = [
     "latest_usable_responses",
     "raise_on_http_error",
     "read_csv",
+    "read_responses",
     "read_table",
     "response_verdict",
     "scan_sql",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart.functions.documents import document_key, has_value, parse_document
@@ -26,6 +26,24 @@ RESPONSE_KEYS = {
 
 RESPONSE_COLUMNS = ["response_id", "source", "series_id", "endpoint", "fetched_at", "status", "body"]
 
+# The stored envelope of one fetch, as a fetcher lands it.
+RESPONSE_SCHEMA = (
+    "response_id BIGINT, source STRING, series_id STRING, endpoint STRING, fetched_at TIMESTAMP, status INT, "
+    "body STRING"
+)
+
+
+def read_responses(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Scan stored responses landed as Parquet or as JSON Lines envelopes (one fetch per line).
+
+    JSON envelopes are read with the declared schema, so no inference pass runs and the body stays
+    the raw text it was fetched as; timestamps are ISO-8601 text with an offset.
+    """
+    if file_format == "json":
+        reader = spark.read.schema(RESPONSE_SCHEMA).option("mode", "FAILFAST")
+        return reader.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX").json(path)
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
+
 
 def with_document(responses: DataFrame) -> DataFrame:
     """Add ``document``, the parsed body (NULL when the body is not one valid JSON value)."""

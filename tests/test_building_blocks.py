@@ -59,3 +59,15 @@ def test_joins_keep_both_keys_and_reject_name_clashes(spark):
     inner = join_on_date(left, right, "d", "rd", "inner")
     assert inner.columns == ["d", "a", "rd", "b"] and inner.count() == 1
     assert inner.where(F.col("rd").isNull()).count() == 0
+
+
+def test_responses_round_trip_through_json_lines(spark, sf001, scratch):
+    from seriesmart.sources import read_responses
+
+    stored = read_table(spark, sf001, "api_responses")
+    folder = f"{scratch}/responses-json"
+    stored.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(folder)
+    landed = read_responses(spark, folder, "json")
+    assert landed.columns == stored.columns
+    assert_same_rows(landed.collect(), stored.collect())
+    assert read_responses(spark, f"{sf001}/api_responses.parquet").count() == stored.count()
