@@ -71,3 +71,20 @@ def test_responses_round_trip_through_json_lines(spark, sf001, scratch):
     assert landed.columns == stored.columns
     assert_same_rows(landed.collect(), stored.collect())
     assert read_responses(spark, f"{sf001}/api_responses.parquet").count() == stored.count()
+
+
+def test_command_line_refresh_and_report(sf001, scratch):
+    import subprocess
+    import sys
+
+    base = [sys.executable, "-m", "seriesmart"]
+    done = subprocess.run(base + ["refresh", "--tables", sf001, "--warehouse", f"{scratch}/wh", "--as-of",
+                                  "2025-04-18T12:00:00", "--jobs", "daily_transactions,monthly_incidents"],
+                          capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert [line.split("\t")[:3] for line in done.stdout.strip().splitlines()] == [
+        ["daily_transactions", "ok", "274"], ["monthly_incidents", "ok", "39"]]
+    failed = subprocess.run(base + ["refresh", "--tables", sf001, "--warehouse", f"{scratch}/wh2", "--as-of",
+                                    "2024-01-11T12:45:00", "--jobs", "daily_price"], capture_output=True, text=True,
+                            timeout=600)
+    assert failed.returncode == 1 and failed.stdout.split("\t")[1] == "failed"
