@@ -57,12 +57,14 @@ FROM (
 def monthly_inflation(responses: DataFrame, as_of: datetime = DEFAULT_AS_OF, series_id: str = INFLATION_SERIES) -> DataFrame:
     """Observations of the newest stored response of an economic series, values typed.
 
-    Evaluating the result fails when that response is not usable (status other than 200, bad JSON
-    or no ``observations``). Values are taken as published and are not transformed.
+    Evaluating the result fails when there is no such response or it is not usable (status other
+    than 200, bad JSON or no ``observations``). Values are taken as published and are not
+    transformed.
     """
-    picked = latest_response(responses, "series_observations", series_id, as_of)
+    picked = latest_response(responses, "series_observations", series_id, as_of, required=True)
     failure = F.raise_error(F.concat(
-        F.lit("newest series_observations response for " + series_id + " is unusable: "), F.col("verdict"),
+        F.lit("newest series_observations response for " + series_id + " is unusable: "),
+        F.coalesce(F.col("response_id").cast("string"), F.lit("none stored")), F.lit(", "), F.col("verdict"),
     ))
     checked = picked.withColumn(
         "document", F.when(F.col("verdict") != "ok", failure.cast("variant")).otherwise(F.col("document"))

@@ -127,11 +127,14 @@ def _pick_newest(rows: DataFrame) -> DataFrame:
     return picked.select("source", "series_id", "pick.*")
 
 
-def latest_response(responses: DataFrame, source: str, series_id: str, as_of: datetime) -> DataFrame:
+def latest_response(responses: DataFrame, source: str, series_id: str, as_of: datetime,
+                    required: bool = False) -> DataFrame:
     """The newest response of one series at or before ``as_of``, whatever its status.
 
     The pick runs on the stored columns, and only the picked body is parsed. Returns at most one
-    row: ``source, series_id, response_id, fetched_at, status, body, document, verdict``.
+    row: ``source, series_id, response_id, fetched_at, status, body, document, verdict``. With
+    ``required`` there is always exactly one row; when no response exists its stored columns are
+    NULL and its verdict is 'no_content', so a caller that checks the verdict fails in the same plan.
     """
     candidates = responses.where(
         (F.col("source") == F.lit(source))
@@ -139,9 +142,12 @@ def latest_response(responses: DataFrame, source: str, series_id: str, as_of: da
         & (F.col("fetched_at") <= timestamp_literal(as_of))
     )
     payload = F.struct("response_id", "fetched_at", "status", "body")
-    picked = candidates.groupBy("source", "series_id").agg(
-        F.max_by(payload, _newest_first(["fetched_at", "response_id"])).alias("pick")
-    ).select("source", "series_id", "pick.*")
+    newest = F.max_by(payload, _newest_first(["fetched_at", "response_id"])).alias("pick")
+    if required:
+        picked = candidates.agg(newest).select(
+            F.lit(source).alias("source"), F.lit(series_id).alias("series_id"), "pick.*")
+    else:
+        picked = candidates.groupBy("source", "series_id").agg(newest).select("source", "series_id", "pick.*")
     return validate_responses(picked, keep_document=True)
 
 
