@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmart.functions.time import month_start, utc_date
 from seriesmart.plans.chain import blocks_dedup, chain_txns_dedup
 from seriesmart.plans.economy import observation_vintage_latest
 from seriesmart.plans.incidents import INCIDENT_COLUMNS
@@ -43,15 +44,28 @@ def merge_vintages(spark: SparkSession, path: str, observations: DataFrame) -> i
 
 
 def insert_blocks(spark: SparkSession, path: str, blocks: DataFrame) -> int:
-    """Insert blocks whose hash the clean table lacks, each as its earliest delivery."""
-    return insert_new_rows(spark, path, blocks_dedup(blocks), ["block_hash"])
+    """Insert blocks whose hash the clean table lacks, each as its earliest delivery.
+
+    The clean table is partitioned by ``timestamp_month``; a block's deliveries share it.
+    """
+    return insert_new_rows(spark, path, blocks_dedup(blocks), ["block_hash"], partition_col="timestamp_month")
 
 
 def insert_transactions(spark: SparkSession, path: str, chain_txns: DataFrame) -> int:
-    """Insert transactions whose hash the clean table lacks."""
-    return insert_new_rows(spark, path, chain_txns_dedup(chain_txns), ["tx_hash"])
+    """Insert transactions whose hash the clean table lacks.
+
+    The clean table is partitioned by ``block_month``, the UTC month of the block, which all
+    deliveries of a hash share.
+    """
+    rows = chain_txns_dedup(chain_txns).withColumn("block_month", month_start(utc_date(F.col("block_timestamp"))))
+    return insert_new_rows(spark, path, rows, ["tx_hash"], partition_col="block_month")
 
 
 def insert_incidents(spark: SparkSession, path: str, crimes: DataFrame) -> int:
-    """Insert incident rows not already present, comparing all columns with NULLs equal."""
-    return insert_new_rows(spark, path, crimes.select(*INCIDENT_COLUMNS).distinct())
+    """Insert incident rows not already present, comparing all columns with NULLs equal.
+
+    The clean table is partitioned by ``occurred_month``, the UTC month of ``timestamp``.
+    """
+    rows = crimes.select(*INCIDENT_COLUMNS).distinct().withColumn(
+        "occurred_month", month_start(utc_date(F.col("timestamp"))))
+    return insert_new_rows(spark, path, rows, partition_col="occurred_month")

@@ -169,13 +169,22 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> int:
 
 
 def _touched(spark: SparkSession, path: str, incoming: DataFrame, partition_col: str | None) -> DataFrame | None:
-    """Stored rows a merge can change: all of them, or only the partitions ``incoming`` touches."""
+    """Stored rows a merge can change: all of them, or only the partitions ``incoming`` touches.
+
+    The touched partition values (a batch's months: a short, calendar-bounded list) are read first
+    and applied as a literal filter, so the scan prunes every other partition.
+    """
     if not path_exists(spark, path):
         return None
-    existing = spark.read.schema(incoming.schema).parquet(path)
+    existing = spark.read.schema(incoming.schema).parquet(path).select(*incoming.columns)
     if partition_col is None:
         return existing
-    return existing.join(incoming.select(partition_col).distinct(), partition_col, "left_semi")
+    values = [row[0] for row in incoming.select(partition_col).distinct().collect()]
+    known = [v for v in values if v is not None]
+    keep = F.col(partition_col).isin(known) if known else F.lit(False)
+    if len(known) < len(values):
+        keep = keep | F.col(partition_col).isNull()
+    return existing.where(keep)
 
 
 def merge_latest(
@@ -211,19 +220,27 @@ def replace_groups(
     return replace_partitions(rows, path, partition_col)
 
 
-def insert_new_rows(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str] | None = None) -> int:
+def insert_new_rows(
+    spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str] | None = None,
+    partition_col: str | None = None,
+) -> int:
     """Insert-only merge: append rows whose key (or whole row) is not yet in the table.
 
     ``incoming`` must already hold one row per key. Existing rows are never rewritten, so replaying
-    the same batch appends nothing. Returns the number of rows appended.
+    the same batch appends nothing. With ``partition_col``, which the key must determine (true when
+    repeated deliveries are copies), the table is partitioned by it and only the stored rows of the
+    partitions the new rows touch are compared. Returns the number of rows appended.
     """
     fresh = incoming
-    if path_exists(spark, path):
-        existing = spark.read.schema(incoming.schema).parquet(path)
+    existing = _touched(spark, path, incoming, partition_col)
+    if existing is not None:
         if keys:
             fresh = incoming.join(existing.select(*keys), on=list(keys), how="left_anti")
         else:
             fresh = incoming.subtract(existing)
     counter = Observation(f"appended_{uuid.uuid4().hex[:8]}")
-    fresh.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    writer = fresh.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.parquet(path)
     return int(counter.get.get("rows", 0))

@@ -44,7 +44,7 @@ def test_insert_only_tables_equal_one_run(spark, sf001, scratch):
     upserts.insert_blocks(spark, path, first)
     upserts.insert_blocks(spark, path, second)
     assert upserts.insert_blocks(spark, path, blocks) == 0
-    assert_same_rows(spark.read.parquet(path).collect(), chain.blocks_dedup(blocks).collect())
+    assert_same_rows(spark.read.parquet(path).select(*blocks.columns).collect(), chain.blocks_dedup(blocks).collect())
 
     txns = read_table(spark, sf001, "chain_txns")
     a, b = halves(txns, "block_number")
@@ -60,7 +60,8 @@ def test_insert_only_tables_equal_one_run(spark, sf001, scratch):
     upserts.insert_incidents(spark, cpath, c1)
     upserts.insert_incidents(spark, cpath, c2)
     assert upserts.insert_incidents(spark, cpath, crimes) == 0
-    assert_same_rows(spark.read.parquet(cpath).collect(), incidents.incidents_dedup(crimes).collect())
+    stored = spark.read.parquet(cpath).select(*incidents.INCIDENT_COLUMNS)
+    assert_same_rows(stored.collect(), incidents.incidents_dedup(crimes).collect())
 
 
 def test_empty_price_result_keeps_the_price_table(spark, sf001, scratch):
@@ -78,3 +79,14 @@ def test_large_input_settings(spark):
     apply_large_input_conf(spark)
     assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
     spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_incremental_merges_scan_only_touched_partitions(spark, sf001, scratch):
+    from seriesmart.sinks.tables import _touched
+
+    blocks = read_table(spark, sf001, "blocks")
+    path = f"{scratch}/clean"
+    upserts.insert_blocks(spark, path, blocks)
+    batch = chain.blocks_dedup(blocks.where(F.col("timestamp_month") == F.lit("2025-03-01").cast("date")))
+    plan = _touched(spark, path, batch, "timestamp_month")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(timestamp_month" in plan and "2025-03-01" in plan
