@@ -6,6 +6,8 @@ Spark replays a batch after a failure or a restart.
 """
 
 from seriesmart.streaming.ingest import (
+    start_clean_blocks_stream,
+    start_clean_transactions_stream,
     start_price_history_stream,
     start_responses_ingest,
 )
@@ -20,6 +22,8 @@ from seriesmart.streaming.rollups import (
 __all__ = [
     "read_stream",
     "start_chain_daily_count_stream",
+    "start_clean_blocks_stream",
+    "start_clean_transactions_stream",
     "start_daily_first_tick_stream",
     "start_daily_transactions_stream",
     "start_incidents_monthly_stream",

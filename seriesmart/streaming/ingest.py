@@ -1,4 +1,4 @@
-"""Streaming ingest of stored feed responses and the incremental price history.
+"""Streaming ingest of stored feed responses, the incremental price history and the clean tables.
 
 The ingest writes each micro-batch into its own ``batch_id`` partition of the accepted and the
 rejects tables with dynamic partition overwrite, so a replayed batch replaces exactly what it wrote
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seriesmart.functions.time import month_start
 from seriesmart.plans.market import price_offers
+from seriesmart.plans.upserts import insert_blocks, insert_transactions
 from seriesmart.sinks.tables import merge_latest
 from seriesmart.sources.responses import RESPONSE_COLUMNS, validate_responses
 from seriesmart.streaming.rollups import _start
@@ -58,3 +59,26 @@ def start_price_history_stream(responses: DataFrame, target: str, checkpoint: st
                      partition_col="month")
 
     return _start(responses, "append", merge, checkpoint, available_now)
+
+
+def start_clean_blocks_stream(blocks: DataFrame, target: str, checkpoint: str,
+                              available_now: bool = True) -> StreamingQuery:
+    """Maintain the clean block table as deliveries land: new hashes are inserted, known ones kept.
+
+    A replayed batch finds its hashes already stored and appends nothing.
+    """
+
+    def insert(batch: DataFrame, batch_id: int) -> None:
+        insert_blocks(batch.sparkSession, target, batch)
+
+    return _start(blocks, "append", insert, checkpoint, available_now)
+
+
+def start_clean_transactions_stream(chain_txns: DataFrame, target: str, checkpoint: str,
+                                    available_now: bool = True) -> StreamingQuery:
+    """Maintain the clean transaction table as deliveries land, one row per hash."""
+
+    def insert(batch: DataFrame, batch_id: int) -> None:
+        insert_transactions(batch.sparkSession, target, batch)
+
+    return _start(chain_txns, "append", insert, checkpoint, available_now)

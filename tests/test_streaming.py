@@ -9,6 +9,8 @@ from seriesmart.sources.tables import read_table
 from seriesmart.streaming import (
     read_stream,
     start_chain_daily_count_stream,
+    start_clean_blocks_stream,
+    start_clean_transactions_stream,
     start_daily_first_tick_stream,
     start_daily_transactions_stream,
     start_incidents_monthly_stream,
@@ -84,3 +86,13 @@ def test_ingest_routes_each_response_once(spark, sf001, scratch):
         r[0] for r in verdicts.where(F.col("verdict") == "ok").select("response_id").collect()}
     assert_same_rows(rejects.select("response_id", "verdict").collect(),
                      verdicts.where(F.col("verdict") != "ok").select("response_id", "verdict").collect())
+
+
+def test_clean_tables_stream_equal_one_dedup(spark, sf001, scratch):
+    blocks = read_table(spark, sf001, "blocks")
+    target = run_in_two_parts(spark, blocks, "loaded_at", f"{scratch}/b", start_clean_blocks_stream)
+    stored = spark.read.parquet(target).select(*blocks.columns)
+    assert_same_rows(stored.collect(), chain.blocks_dedup(blocks).collect())
+    txns = read_table(spark, sf001, "chain_txns")
+    ttarget = run_in_two_parts(spark, txns, "block_number", f"{scratch}/t", start_clean_transactions_stream)
+    assert spark.read.parquet(ttarget).count() == txns.select("tx_hash").distinct().count()
