@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from seriesmart.functions.time import DEFAULT_AS_OF, month_start
 from seriesmart.operators.rollups import count_by_month
@@ -23,9 +24,13 @@ from seriesmart.sinks.tables import replace_groups, replace_table
 
 
 def read_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files landing in ``folder`` (matching ``file_glob``), oldest first."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+                max_files_per_trigger: int | None = None, schema: StructType | str | None = None) -> DataFrame:
+    """Stream the Parquet files landing in ``folder`` (matching ``file_glob``), oldest first.
+
+    Without ``schema`` it is read from the files already there; pass one for a folder that starts empty.
+    """
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

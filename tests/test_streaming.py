@@ -96,3 +96,17 @@ def test_clean_tables_stream_equal_one_dedup(spark, sf001, scratch):
     txns = read_table(spark, sf001, "chain_txns")
     ttarget = run_in_two_parts(spark, txns, "block_number", f"{scratch}/t", start_clean_transactions_stream)
     assert spark.read.parquet(ttarget).count() == txns.select("tx_hash").distinct().count()
+
+
+def test_stream_can_start_on_an_empty_landing_folder(spark, sf001, scratch):
+    import os
+
+    blocks = read_table(spark, sf001, "blocks")
+    landing = f"{scratch}/empty-landing"
+    os.makedirs(landing)
+    stream = read_stream(spark, landing, schema=blocks.schema)
+    start_daily_transactions_stream(stream, f"{scratch}/t", f"{scratch}/c").awaitTermination()
+    land_in_chunks(blocks, "loaded_at", landing, 2)
+    start_daily_transactions_stream(read_stream(spark, landing, schema=blocks.schema), f"{scratch}/t",
+                                    f"{scratch}/c").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{scratch}/t").collect(), chain.daily_transactions(blocks).collect())
