@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("--as-of", default=None, help="UTC instant, ISO 8601; default: the reports' default")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("seriesmart").getOrCreate()
+    spark = SparkSession.builder.appName("seriesmart").config("spark.ui.enabled", "false").getOrCreate()
     if args.command == "refresh":
         names = [n for n in args.jobs.split(",") if n]
         audit = refresh.refresh(spark, args.tables, args.warehouse, names, args.as_of)
