@@ -16,7 +16,7 @@ from seriesmart.operators.filters import filter_pruned_range, filter_trailing_da
 from seriesmart.operators.joins import ChainStep, join_series_chain
 from seriesmart.operators.rollups import count_by_month, sum_by_day
 from seriesmart.plans.chain import DAILY_TRANSACTIONS_SQL, TODAY_CHAIN_COUNT_SQL, blocks_monthly_totals, daily_transactions, today_chain_count
-from seriesmart.plans.economy import monthly_inflation_levels
+from seriesmart.plans.economy import MONTHLY_INFLATION_SQL, monthly_inflation, monthly_inflation_levels
 from seriesmart.plans.market import (
     DAILY_PRICE_ALL_COINS_SQL,
     DAILY_PRICE_SQL,
@@ -268,8 +268,9 @@ WHERE ticker = '^BRD500' AND bar_date >= DATE '2024-04-18' AND bar_date < DATE '
 def dashboard_feed(blocks: DataFrame, responses: DataFrame, crimes: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The refreshed series in one long table for a dashboard: ``metric, grain, period, value``.
 
-    Metrics: daily block transactions (trailing months), the daily bitcoin price and the monthly
-    cleared-incident count. A long layout lets the dashboard add series without schema changes.
+    Metrics: daily block transactions (trailing months), the daily bitcoin price, the monthly
+    cleared-incident count and monthly inflation, the four series the core refresh maintains. A long
+    layout lets the dashboard add series without schema changes.
     """
     transactions = daily_transactions(blocks, as_of).select(
         F.lit("block_transactions").alias("metric"), F.lit("day").alias("grain"),
@@ -281,7 +282,10 @@ def dashboard_feed(blocks: DataFrame, responses: DataFrame, crimes: DataFrame, a
                                name="total_crimes").where(F.col("month").isNotNull()).select(
         F.lit("cleared_incidents").alias("metric"), F.lit("month").alias("grain"),
         F.col("month").alias("period"), F.col("total_crimes").cast("double").alias("value"))
-    return transactions.unionByName(prices).unionByName(incidents)
+    inflation = monthly_inflation(responses, as_of).select(
+        F.lit("inflation_yoy").alias("metric"), F.lit("month").alias("grain"),
+        F.col("date").try_cast("date").alias("period"), F.col("value"))
+    return transactions.unionByName(prices).unionByName(incidents).unionByName(inflation)
 
 
 def dashboard_feed_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -328,4 +332,6 @@ UNION ALL
 SELECT 'cleared_incidents', 'month', CAST(date_trunc('month', timezone('UTC', clearance_date)) AS DATE),
        CAST(COUNT(unique_key) AS DOUBLE)
 FROM crimes WHERE clearance_date IS NOT NULL GROUP BY 3
+UNION ALL
+SELECT 'inflation_yoy', 'month', TRY_CAST(date AS DATE), value FROM ({MONTHLY_INFLATION_SQL})
 """
