@@ -16,7 +16,7 @@ from seriesmart.plans.market import price_offers
 from seriesmart.plans.upserts import insert_blocks, insert_transactions
 from seriesmart.sinks.tables import merge_latest
 from seriesmart.sources.responses import RESPONSE_COLUMNS, validate_responses
-from seriesmart.streaming.rollups import _start
+from seriesmart.streaming.rollups import start_batches
 
 
 def _write_batch_partition(frame: DataFrame, path: str, batch_id: int) -> None:
@@ -36,7 +36,7 @@ def start_responses_ingest(responses: DataFrame, accepted: str, rejects: str, ch
         finally:
             validated.unpersist()
 
-    return _start(responses.select(*RESPONSE_COLUMNS), "append", route, checkpoint, available_now)
+    return start_batches(responses.select(*RESPONSE_COLUMNS), "append", route, checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +58,7 @@ def start_price_history_stream(responses: DataFrame, target: str, checkpoint: st
         merge_latest(batch.sparkSession, target, offers, ["series_id", "date"], ["fetched_at", "response_id"],
                      partition_col="month")
 
-    return _start(responses, "append", merge, checkpoint, available_now)
+    return start_batches(responses, "append", merge, checkpoint, available_now)
 
 
 def start_clean_blocks_stream(blocks: DataFrame, target: str, checkpoint: str,
@@ -71,7 +71,7 @@ def start_clean_blocks_stream(blocks: DataFrame, target: str, checkpoint: str,
     def insert(batch: DataFrame, batch_id: int) -> None:
         insert_blocks(batch.sparkSession, target, batch)
 
-    return _start(blocks, "append", insert, checkpoint, available_now)
+    return start_batches(blocks, "append", insert, checkpoint, available_now)
 
 
 def start_clean_transactions_stream(chain_txns: DataFrame, target: str, checkpoint: str,
@@ -81,4 +81,4 @@ def start_clean_transactions_stream(chain_txns: DataFrame, target: str, checkpoi
     def insert(batch: DataFrame, batch_id: int) -> None:
         insert_transactions(batch.sparkSession, target, batch)
 
-    return _start(chain_txns, "append", insert, checkpoint, available_now)
+    return start_batches(chain_txns, "append", insert, checkpoint, available_now)

@@ -37,7 +37,11 @@ def read_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def _start(frame: DataFrame, mode: str, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_batches(frame: DataFrame, mode: str, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start ``frame`` with ``sink`` as its foreachBatch writer and a checkpoint.
+
+    ``available_now`` processes what has landed and stops; otherwise a batch runs every minute.
+    """
     writer = frame.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -51,7 +55,7 @@ def start_daily_transactions_stream(blocks: DataFrame, target: str, checkpoint:
     def replace(batch: DataFrame, batch_id: int) -> None:
         replace_table(conform_schema(batch, DAILY_TRANSACTIONS_COLUMNS), target)
 
-    return _start(rollup, "complete", replace, checkpoint, available_now)
+    return start_batches(rollup, "complete", replace, checkpoint, available_now)
 
 
 def start_chain_daily_count_stream(chain_txns: DataFrame, target: str, checkpoint: str,
@@ -62,7 +66,7 @@ def start_chain_daily_count_stream(chain_txns: DataFrame, target: str, checkpoin
     def replace(batch: DataFrame, batch_id: int) -> None:
         replace_table(batch, target)
 
-    return _start(rollup, "complete", replace, checkpoint, available_now)
+    return start_batches(rollup, "complete", replace, checkpoint, available_now)
 
 
 def start_incidents_monthly_stream(crimes: DataFrame, target: str, checkpoint: str,
@@ -80,7 +84,7 @@ def start_incidents_monthly_stream(crimes: DataFrame, target: str, checkpoint: s
         (conformed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(target))
 
-    return _start(rollup, "update", overwrite_touched, checkpoint, available_now)
+    return start_batches(rollup, "update", overwrite_touched, checkpoint, available_now)
 
 
 def start_daily_first_tick_stream(ticks: DataFrame, target: str, checkpoint: str,
@@ -94,4 +98,4 @@ def start_daily_first_tick_stream(ticks: DataFrame, target: str, checkpoint: str
     def merge(batch: DataFrame, batch_id: int) -> None:
         replace_groups(batch.sparkSession, target, batch, ["series_id", "day"], partition_col="month")
 
-    return _start(rollup, "update", merge, checkpoint, available_now)
+    return start_batches(rollup, "update", merge, checkpoint, available_now)
