@@ -11,6 +11,7 @@ from seriesmart.operators import earliest_by_day, first_per_key, pct_change_year
 from seriesmart.plans.chain import daily_transactions
 
 EPOCH = datetime(2023, 1, 1, tzinfo=timezone.utc)
+EPOCH_1970 = datetime(1970, 1, 1, tzinfo=timezone.utc)
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 instants = st.integers(min_value=0, max_value=900 * 86_400).map(lambda s: EPOCH + timedelta(seconds=s))
@@ -90,3 +91,50 @@ def test_first_per_key_is_the_minimum(spark, rows, parts):
     for k, v in rows:
         want[k] = min(v, want.get(k, v))
     assert got == set(want.items())
+
+
+pairs = st.lists(st.tuples(st.integers(min_value=0, max_value=4_102_444_800_000),
+                           st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False, width=64))),
+                 max_size=20)
+
+
+@SETTINGS
+@given(body_pairs=pairs)
+def test_price_pairs_round_trip_exactly(spark, body_pairs):
+    import json
+
+    from seriesmart.sources.responses import decode_price_pairs, with_document
+
+    body = json.dumps({"prices": [[ms, price] for ms, price in body_pairs], "total_volumes": []})
+    frame = with_document(spark.createDataFrame([(1, body)], "response_id bigint, body string"))
+    got = decode_price_pairs(frame).orderBy("pos").collect()
+    assert [(r.pos, r.price) for r in got] == [(i, price) for i, (_, price) in enumerate(body_pairs)]
+    for row, (ms, _) in zip(got, body_pairs):
+        delta = row.ts.replace(tzinfo=timezone.utc) - EPOCH_1970
+        assert delta.days * 86_400_000 + delta.seconds * 1000 + delta.microseconds // 1000 == ms
+        assert row.day == (EPOCH_1970 + timedelta(milliseconds=ms)).date()
+
+value_texts = st.one_of(st.sampled_from([".", "", "NaN", " 1.5 ", "1e3", "+2", "-.5", "1,000", "abc", "6.4"]),
+                        st.decimals(allow_nan=False, allow_infinity=False, places=3).map(str))
+
+
+@SETTINGS
+@given(elements=st.lists(st.tuples(st.dates(min_value=date(2000, 1, 1), max_value=date(2030, 12, 1)), value_texts),
+                         max_size=15))
+def test_observations_round_trip_with_the_decimal_rule(spark, elements):
+    import json
+    import re
+    from decimal import Decimal
+
+    from seriesmart.sources.responses import decode_observations, with_document
+
+    body = json.dumps({"observations": [{"date": d.isoformat(), "value": v, "realtime_start": "x"} for d, v in elements]})
+    frame = with_document(spark.createDataFrame([(1, body)], "response_id bigint, body string"))
+    got = [(r.pos, r.date, r.value_text, r.value) for r in decode_observations(frame).orderBy("pos").collect()]
+    pattern = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+    def number(text):
+        trimmed = text.strip(" ")
+        return float(Decimal(trimmed)) if pattern.match(trimmed) else None
+
+    assert got == [(i, d.isoformat(), v, number(v)) for i, (d, v) in enumerate(elements)]
