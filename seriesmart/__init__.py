@@ -12,7 +12,8 @@ Subpackages:
   and approximate aggregates.
 - ``sinks``: declared schemas, staged table replacement, merges and the load audit.
 - ``plans``: the reports and refresh jobs built from the operators.
-- ``streaming``: incremental versions of the rollups and the response ingest.
+- ``streaming``: incremental versions of the rollups, merges and the response ingest.
+- ``session``: settings for large inputs; ``python -m seriesmart`` runs refreshes and reports.
 """
 
 __version__ = "0.1.0"
