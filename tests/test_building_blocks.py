@@ -88,3 +88,17 @@ def test_command_line_refresh_and_report(sf001, scratch):
                                     "2024-01-11T12:45:00", "--jobs", "daily_price"], capture_output=True, text=True,
                             timeout=600)
     assert failed.returncode == 1 and failed.stdout.split("\t")[1] == "failed"
+
+
+def test_command_line_report_writes_the_report(spark, sf001, scratch):
+    import subprocess
+    import sys
+
+    from seriesmart.plans import chain
+
+    out = f"{scratch}/report"
+    done = subprocess.run([sys.executable, "-m", "seriesmart", "report", "daily_transactions", "--tables", sf001,
+                           "--out", out, "--as-of", "2025-01-10T00:00:00"], capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    expected = chain.daily_transactions(read_table(spark, sf001, "blocks"), utc(2025, 1, 10))
+    assert_same_rows(spark.read.parquet(out).collect(), expected.collect())
