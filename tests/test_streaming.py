@@ -110,3 +110,31 @@ def test_stream_can_start_on_an_empty_landing_folder(spark, sf001, scratch):
     start_daily_transactions_stream(read_stream(spark, landing, schema=blocks.schema), f"{scratch}/t",
                                     f"{scratch}/c").awaitTermination()
     assert_same_rows(spark.read.parquet(f"{scratch}/t").collect(), chain.daily_transactions(blocks).collect())
+
+
+def test_incidents_stream_leaves_untouched_months_alone(spark, sf001, scratch):
+    import os
+
+    from seriesmart.functions import month_start, utc_date
+
+    crimes = read_table(spark, sf001, "crimes")
+    ranked = crimes.withColumn("__half", F.ntile(2).over(Window.orderBy("timestamp")))
+    landing, target, checkpoint = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/checkpoint"
+
+    def files():
+        return {d: sorted(os.listdir(f"{target}/{d}")) for d in os.listdir(target) if d.startswith("month=")}
+
+    ranked.where("__half = 1").drop("__half").coalesce(1).write.parquet(landing, mode="append")
+    start_incidents_monthly_stream(read_stream(spark, landing), target, checkpoint).awaitTermination()
+    before = files()
+    second = ranked.where("__half = 2").drop("__half")
+    second.coalesce(1).write.parquet(landing, mode="append")
+    start_incidents_monthly_stream(read_stream(spark, landing), target, checkpoint).awaitTermination()
+    after = files()
+    touched = {r[0] for r in second.select(month_start(utc_date(F.col("clearance_date")))).distinct().collect()}
+    untouched = [d for d in before if d.removeprefix("month=") not in {str(m) for m in touched}
+                 and not (d.endswith("__HIVE_DEFAULT_PARTITION__") and None in touched)]
+    assert untouched, "the second half should leave some months alone"
+    assert all(after[d] == before[d] for d in untouched)
+    got = spark.read.parquet(target).select("month", "total_crimes")
+    assert_same_rows(got.collect(), incidents.monthly_incidents(crimes).collect())
