@@ -31,6 +31,17 @@ REPORTS = {
     "response_validation": (feeds.response_validation, ["api_responses"]),
     "feed_freshness": (feeds.feed_freshness, ["api_responses"]),
     "panel_with_index": (panels.panel_with_index, ["blocks", "api_responses", "index_bars"]),
+    "panel_with_share_history": (panels.panel_with_share_history, ["blocks", "api_responses"]),
+    "monthly_panel": (panels.monthly_panel, ["econ_observations", "crimes", "blocks", "price_ticks"]),
+    "dashboard_feed": (panels.dashboard_feed, ["blocks", "api_responses", "crimes"]),
+    "price_history": (market.price_history, ["api_responses"]),
+    "price_gaps": (market.price_gaps, ["api_responses"]),
+    "share_history": (market.share_history, ["api_responses"]),
+    "daily_first_tick_all_series": (market.daily_first_tick_all_series, ["price_ticks"]),
+    "monthly_means_all_series": (economy.monthly_means_all_series, ["econ_observations"]),
+    "observation_vintage_latest": (economy.observation_vintage_latest, ["econ_observations"]),
+    "incidents_yoy_change": (incidents.incidents_yoy_change, ["crimes"]),
+    "approx_daily_active_senders": (chain.approx_daily_active_senders, ["chain_txns"]),
 }
 
 
