@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriesmart.plans.chain import DAILY_TRANSACTIONS_COLUMNS
 from seriesmart.plans.incidents import MONTHLY_INCIDENTS_COLUMNS
-from seriesmart.sinks.tables import is_folder, read_back, scratch_path
+from seriesmart.sinks.tables import is_folder, path_exists, read_back, scratch_path
+from seriesmart.sources.responses import RESPONSE_SCHEMA
 from seriesmart.sources.tables import table_path
-from seriesmart.streaming.ingest import read_ingested, start_price_history_stream, start_responses_ingest
+from seriesmart.streaming.ingest import start_price_history_stream, start_responses_ingest
 from seriesmart.streaming.rollups import (
     read_stream,
     start_chain_daily_count_stream,
@@ -23,6 +24,19 @@ from seriesmart.streaming.rollups import (
 )
 
 
+CHAIN_COUNTS_SCHEMA = "day DATE, transactions BIGINT"
+FIRST_TICKS_SCHEMA = "series_id STRING, day DATE, first_ts TIMESTAMP, price DOUBLE, ticks BIGINT"
+PRICE_HISTORY_SCHEMA = "series_id STRING, date DATE, price DOUBLE, response_id BIGINT, fetched_at TIMESTAMP"
+
+
+def _result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The stream's target with its declared columns; empty when no batch has written it yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    columns = [field.strip().split(" ")[0] for field in schema.split(",")]
+    return spark.read.schema(schema).parquet(path).select(*columns)
+
+
 def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Stream a table's files: the files of a table folder, or a single-file table in ``root``."""
     path = table_path(root, name)
@@ -40,7 +54,7 @@ def daily_transactions_stream_from_tables(spark: SparkSession, root: str) -> Dat
 def chain_daily_count_stream_from_tables(spark: SparkSession, root: str) -> DataFrame:
     run = scratch_path(spark, "chain_daily_count_stream")
     start_chain_daily_count_stream(_table_stream(spark, root, "chain_txns"), f"{run}/table", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/table").select("day", "transactions")
+    return _result(spark, f"{run}/table", CHAIN_COUNTS_SCHEMA)
 
 
 def incidents_monthly_stream_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +66,7 @@ def incidents_monthly_stream_from_tables(spark: SparkSession, root: str) -> Data
 def daily_first_tick_stream_from_tables(spark: SparkSession, root: str) -> DataFrame:
     run = scratch_path(spark, "daily_first_tick_stream")
     start_daily_first_tick_stream(_table_stream(spark, root, "price_ticks"), f"{run}/table", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/table").select("series_id", "day", "first_ts", "price", "ticks")
+    return _result(spark, f"{run}/table", FIRST_TICKS_SCHEMA)
 
 
 def responses_ingest_stream_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -60,11 +74,11 @@ def responses_ingest_stream_from_tables(spark: SparkSession, root: str) -> DataF
     run = scratch_path(spark, "responses_ingest_stream")
     start_responses_ingest(_table_stream(spark, root, "api_responses"), f"{run}/accepted", f"{run}/rejects",
                            f"{run}/checkpoint").awaitTermination()
-    return read_ingested(spark, f"{run}/accepted")
+    return _result(spark, f"{run}/accepted", RESPONSE_SCHEMA)
 
 
 def price_history_upsert_from_tables(spark: SparkSession, root: str) -> DataFrame:
     run = scratch_path(spark, "price_history_upsert")
     start_price_history_stream(_table_stream(spark, root, "api_responses"), f"{run}/table",
                                f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/table").select("series_id", "date", "price", "response_id", "fetched_at")
+    return _result(spark, f"{run}/table", PRICE_HISTORY_SCHEMA)

@@ -138,3 +138,15 @@ def test_incidents_stream_leaves_untouched_months_alone(spark, sf001, scratch):
     assert all(after[d] == before[d] for d in untouched)
     got = spark.read.parquet(target).select("month", "total_crimes")
     assert_same_rows(got.collect(), incidents.monthly_incidents(crimes).collect())
+
+
+def test_stream_reports_over_an_empty_table(spark, sf001, scratch):
+    from seriesmart.streaming import reports
+
+    root = f"{scratch}/tables"
+    for name in ["blocks", "chain_txns", "crimes", "price_ticks", "api_responses"]:
+        read_table(spark, sf001, name).limit(0).write.parquet(f"{root}/{name}.parquet")
+    for report in [reports.daily_transactions_stream_from_tables, reports.chain_daily_count_stream_from_tables,
+                   reports.incidents_monthly_stream_from_tables, reports.daily_first_tick_stream_from_tables,
+                   reports.responses_ingest_stream_from_tables, reports.price_history_upsert_from_tables]:
+        assert report(spark, root).count() == 0
