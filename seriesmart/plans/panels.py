@@ -16,7 +16,12 @@ from seriesmart.operators.filters import filter_pruned_range, filter_trailing_da
 from seriesmart.operators.joins import ChainStep, join_series_chain
 from seriesmart.operators.rollups import count_by_month, sum_by_day
 from seriesmart.plans.chain import DAILY_TRANSACTIONS_SQL, TODAY_CHAIN_COUNT_SQL, blocks_monthly_totals, daily_transactions, today_chain_count
-from seriesmart.plans.economy import MONTHLY_INFLATION_SQL, monthly_inflation, monthly_inflation_levels
+from seriesmart.plans.economy import (
+    INFLATION_SERIES,
+    MONTHLY_INFLATION_ALL_SERIES_SQL,
+    monthly_inflation_all_series,
+    monthly_inflation_levels,
+)
 from seriesmart.plans.market import (
     DAILY_PRICE_ALL_COINS_SQL,
     DAILY_PRICE_SQL,
@@ -269,20 +274,23 @@ def dashboard_feed(blocks: DataFrame, responses: DataFrame, crimes: DataFrame, a
     """The refreshed series in one long table for a dashboard: ``metric, grain, period, value``.
 
     Metrics: daily block transactions (trailing months), the daily bitcoin price, the monthly
-    cleared-incident count and monthly inflation, the four series the core refresh maintains. A long
-    layout lets the dashboard add series without schema changes.
+    cleared-incident count and monthly inflation, the four series the core refresh maintains. Price
+    and inflation come from each series' newest usable response, which is what the refreshed tables
+    hold when a newer fetch failed, so a broken fetch never blanks the dashboard. A long layout lets
+    the dashboard add series without schema changes.
     """
     transactions = daily_transactions(blocks, as_of).select(
         F.lit("block_transactions").alias("metric"), F.lit("day").alias("grain"),
         F.col("date_").cast("date").alias("period"), F.col("total_transactions").cast("double").alias("value"))
-    prices = daily_price(responses, as_of).select(
+    prices = daily_price_all_coins(responses, as_of).where(F.col("series_id") == F.lit(PRICE_SERIES)).select(
         F.lit("bitcoin_price").alias("metric"), F.lit("day").alias("grain"),
-        F.col("timestamp").cast("date").alias("period"), F.col("price").alias("value"))
+        F.col("date").alias("period"), F.col("price").alias("value"))
     incidents = count_by_month(crimes.select("clearance_date", "unique_key"), "clearance_date", "unique_key",
                                name="total_crimes").where(F.col("month").isNotNull()).select(
         F.lit("cleared_incidents").alias("metric"), F.lit("month").alias("grain"),
         F.col("month").alias("period"), F.col("total_crimes").cast("double").alias("value"))
-    inflation = monthly_inflation(responses, as_of).select(
+    inflation = monthly_inflation_all_series(responses, as_of).where(
+        F.col("series_id") == F.lit(INFLATION_SERIES)).select(
         F.lit("inflation_yoy").alias("metric"), F.lit("month").alias("grain"),
         F.col("date").try_cast("date").alias("period"), F.col("value"))
     return transactions.unionByName(prices).unionByName(incidents).unionByName(inflation)
@@ -327,11 +335,12 @@ SELECT 'block_transactions' AS metric, 'day' AS grain, CAST(date_ AS DATE) AS pe
        CAST(total_transactions AS DOUBLE) AS value
 FROM ({DAILY_TRANSACTIONS_SQL})
 UNION ALL
-SELECT 'bitcoin_price', 'day', CAST("timestamp" AS DATE), price FROM ({DAILY_PRICE_SQL})
+SELECT 'bitcoin_price', 'day', date, price FROM ({DAILY_PRICE_ALL_COINS_SQL}) WHERE series_id = 'bitcoin/usd'
 UNION ALL
 SELECT 'cleared_incidents', 'month', CAST(date_trunc('month', timezone('UTC', clearance_date)) AS DATE),
        CAST(COUNT(unique_key) AS DOUBLE)
 FROM crimes WHERE clearance_date IS NOT NULL GROUP BY 3
 UNION ALL
-SELECT 'inflation_yoy', 'month', TRY_CAST(date AS DATE), value FROM ({MONTHLY_INFLATION_SQL})
+SELECT 'inflation_yoy', 'month', TRY_CAST(date AS DATE), value FROM ({MONTHLY_INFLATION_ALL_SERIES_SQL})
+WHERE series_id = 'CPI_URBAN_ALL'
 """
