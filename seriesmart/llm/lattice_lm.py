@@ -164,25 +164,31 @@ def with_probabilities(documents: DataFrame, training: Column, model: bytes) ->
     scored, end = word_scores(documents, training, model)
     frequent = scored.orderBy(F.desc("uses"), "word").limit(FREQUENT_WORDS)
     spoken = documents.select("doc_id", F.explode(words(F.col("text"))).alias("word"))
-    sums = [
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"),
-    ]
-
-    def added(matched: DataFrame) -> DataFrame:
-        return matched.select(
-            "doc_id", F.lit(1).cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
-            F.col("base").alias("base_score"), "score",
-        ).groupBy("doc_id").agg(*sums)
-
-    common = added(spoken.join(F.broadcast(frequent), "word"))
-    rare = added(spoken.join(F.broadcast(frequent.select("word")), "word", "left_anti").join(scored, "word"))
+    # One pass adds up a document's frequent words and counts each of its rare ones. The frequent words'
+    # sum goes by a name that no word can have, different for each document to keep the join even.
+    sum_name = F.concat(F.lit(" "), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+    told = (
+        spoken.join(F.broadcast(frequent), "word", "left")
+        .groupBy("doc_id", F.when(F.col("uses").isNull(), F.col("word")).otherwise(sum_name).alias("word"))
+        .agg(
+            F.count("*").alias("n_tokens"), F.count_if(F.col("known")).alias("n_known"),
+            F.sum("base").alias("base_score"), F.sum("score").alias("score"),
+        )
+    )
+    rare = scored.select("word", F.col("known").cast("long").alias("_known"), F.col("base").alias("_base"),
+                         F.col("score").alias("_score"))
+    spoken_sums = told.join(rare, "word", "left").select(
+        "doc_id", "n_tokens", F.coalesce(F.col("_known") * F.col("n_tokens"), "n_known").alias("n_known"),
+        F.coalesce(F.col("_base") * F.col("n_tokens"), "base_score").alias("base_score"),
+        F.coalesce(F.col("_score") * F.col("n_tokens"), "score").alias("score"),
+    )
     values = end.first()
     ends = documents.select(
         "doc_id", F.lit(1).cast("long").alias("n_tokens"), F.lit(values["end_known"]).cast("long").alias("n_known"),
         F.lit(values["end_base"]).alias("base_score"), F.lit(values["end_score"]).alias("score"),
     )
-    return common.unionByName(rare).unionByName(ends).groupBy("doc_id").agg(*sums).withColumn(
+    sums = [F.sum(column).alias(column) for column in ("n_tokens", "n_known", "base_score", "score")]
+    return spoken_sums.unionByName(ends).groupBy("doc_id").agg(*sums).withColumn(
         "train_tokens", F.lit(values["train_tokens"]).cast("long")
     )
 
