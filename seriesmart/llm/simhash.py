@@ -80,12 +80,13 @@ def fingerprint_links(nodes: DataFrame, distance: int = 3) -> DataFrame:
         "node", "fingerprint", F.col("_point.mask").alias("mask"),
         F.col("fingerprint").bitwiseAND(F.col("_point.mask")).bitwiseXOR(F.col("_point.flip")).alias("met"),
     )
-    others = emitted.select(F.col("node").alias("other"), F.col("fingerprint").alias("_other"), "mask", "met")
-    differing = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("_other")))
+    differing = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
+    met = (F.col("a.mask") == F.col("b.mask")) & (F.col("a.met") == F.col("b.met"))
     return (
-        emitted.join(others, ["mask", "met"])
-        .where((F.col("node") > F.col("other")) & (differing <= distance))
-        .select("node", "other")
+        emitted.alias("a")
+        .join(emitted.alias("b"), met)
+        .where((F.col("a.node") > F.col("b.node")) & (differing <= distance))
+        .select(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
         .distinct()
     )
 
