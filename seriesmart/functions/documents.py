@@ -1,8 +1,9 @@
 """JSON documents held in string columns.
 
-A body is parsed once into a VARIANT. Parsing the body wrapped as the value of an object makes the
-check strict: text after the first complete value (``{"a":1} xyz``) is rejected, as are truncated
-bodies, HTML error pages, NaN literals and single quotes. Lookups go through ``try_variant_get``,
+A body is parsed into a VARIANT as the value of an object, and again as the only element of an array.
+Both must succeed, which makes the check strict: no text may follow the first complete value, not even
+a bracket that happens to close one of the wrappers. Truncated bodies, HTML error pages, NaN literals,
+single quotes and repeated keys are rejected too. Lookups go through ``try_variant_get``,
 so a missing key, a JSON null or a value of another type yields NULL instead of failing the task.
 """
 
@@ -16,7 +17,8 @@ def parse_document(body: Column | str) -> Column:
     """Body text to a VARIANT document, NULL when the text is not exactly one JSON value."""
     text = F.col(body) if isinstance(body, str) else body
     wrapped = F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit("}")))
-    return F.try_variant_get(wrapped, "$.document", "variant")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(listed.isNotNull(), F.try_variant_get(wrapped, "$.document", "variant"))
 
 
 def document_key(document: Column | str, path: str, data_type: str = "variant") -> Column:

@@ -36,7 +36,8 @@ def pct_change_year_ago(
     row = F.struct(*[F.col(c) for c in others])
     own = F.struct(F.col(month_col).alias("m"), F.lit(True).alias("own"), row.alias("row"))
     ahead = F.struct(F.add_months(F.col(month_col), 12).alias("m"), F.lit(False).alias("own"), row.alias("row"))
-    tagged = monthly.select(*[F.col(k) for k in keys], F.explode(F.array(own, ahead)).alias("t"))
+    both = F.when(F.col(month_col).isNull(), F.array(own)).otherwise(F.array(own, ahead))
+    tagged = monthly.select(*[F.col(k) for k in keys], F.explode(both).alias("t"))
     paired = tagged.groupBy(*[F.col(k) for k in keys], F.col("t.m").alias(month_col)).agg(
         F.max(F.when(F.col("t.own"), F.col("t.row"))).alias("__row"),
         F.max(F.when(~F.col("t.own"), F.col(f"t.row.{value_col}"))).alias("__base"),

@@ -23,6 +23,9 @@ from seriesmart.operators.rollups import count_by_day, sum_by_day
 from seriesmart.sinks.schema import ColumnSpec
 from seriesmart.sources.tables import read_table
 
+TRAILING_MONTHS = 12
+"""Months before the current one that the daily totals cover."""
+
 DAILY_TRANSACTIONS_COLUMNS = [
     ColumnSpec("date_", "string", "UTC day of the blocks, as YYYY-MM-DD"),
     ColumnSpec("total_transactions", "bigint", "Sum of the transaction counts of the day's blocks"),
@@ -39,7 +42,7 @@ PANEL_TWO_CHAINS_COLUMNS = [
 # ---------------------------------------------------------------- blocks
 
 
-def daily_transactions(blocks: DataFrame, as_of: datetime = DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+def daily_transactions(blocks: DataFrame, as_of: datetime = DEFAULT_AS_OF, months: int = TRAILING_MONTHS) -> DataFrame:
     """Daily transaction totals for the current month and the ``months`` before it.
 
     The month bound has no upper end, so days after ``as_of`` are kept. Every delivery counts.

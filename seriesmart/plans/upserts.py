@@ -61,6 +61,34 @@ def insert_transactions(spark: SparkSession, path: str, chain_txns: DataFrame) -
     return insert_new_rows(spark, path, rows, ["tx_hash"], partition_col="block_month")
 
 
+def clean_blocks_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the delivered blocks into a new clean table and read it back."""
+    path, blocks = f"{scratch_path(spark, 'clean_blocks')}/table", read_table(spark, root, "blocks")
+    insert_blocks(spark, path, blocks)
+    return spark.read.schema(blocks.schema).parquet(path).select(*blocks_dedup(blocks).columns)
+
+
+def clean_transactions_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the delivered transactions into a new clean table and read it back."""
+    path, delivered = f"{scratch_path(spark, 'clean_transactions')}/table", read_table(spark, root, "chain_txns")
+    insert_transactions(spark, path, delivered)
+    return spark.read.parquet(path).select(*chain_txns_dedup(delivered).columns)
+
+
+def latest_vintages_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the published observations into a new table of newest vintages and read it back."""
+    path = f"{scratch_path(spark, 'latest_vintages')}/table"
+    merge_vintages(spark, path, read_table(spark, root, "econ_observations"))
+    return spark.read.parquet(path)
+
+
+def clean_incidents_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the reported incidents into a new clean table and read it back."""
+    path = f"{scratch_path(spark, 'clean_incidents')}/table"
+    insert_incidents(spark, path, read_table(spark, root, "crimes"))
+    return spark.read.parquet(path).select(*INCIDENT_COLUMNS)
+
+
 def insert_incidents(spark: SparkSession, path: str, crimes: DataFrame) -> int:
     """Insert incident rows not already present, comparing all columns with NULLs equal.
 

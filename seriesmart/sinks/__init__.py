@@ -1,6 +1,6 @@
 """Declared schemas, staged table replacement, keyed merges and the load audit."""
 
-from seriesmart.sinks.audit import AuditRecord, append_audit, audit_frame, input_bytes
+from seriesmart.sinks.audit import AuditRecord, append_audit, audit_frame, scanned_bytes
 from seriesmart.sinks.schema import ColumnSpec, conform_schema, spark_schema
 from seriesmart.sinks.tables import (
     insert_new_rows,
@@ -22,7 +22,7 @@ __all__ = [
     "append_audit",
     "audit_frame",
     "conform_schema",
-    "input_bytes",
+    "scanned_bytes",
     "insert_new_rows",
     "merge_latest",
     "read_back",

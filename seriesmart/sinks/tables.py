@@ -1,10 +1,11 @@
 """Table replacement and merges on Parquet folders.
 
 Spark evaluates lazily and clears an overwrite target before the new rows exist, so a failing
-query would destroy the old table. ``replace_table`` therefore writes the result to a staging folder
-first, checks it, and only then overwrites the target from the staged files. A failure anywhere
-before the final copy leaves the target as it was. The staging folder is created by the call itself
-and is the only thing it removes.
+query would destroy the old table. ``replace_table`` therefore writes the result once, to a staging
+folder, and then switches the two by renaming. The old table is moved aside, never cleared: if the
+switch fails it is moved back. It stays beside the new one as ``<table>.previous-<id>`` for whatever
+retention the warehouse has, unless this process wrote it itself; then it is removed. On object
+stores, where a rename is a copy, the switch is not atomic, but both versions exist until it is done.
 
 Merges (``merge_latest``, ``insert_new_rows``) are deterministic functions of the old table and the
 new rows, so replaying a batch after a failure or a restart gives the same table.
@@ -17,7 +18,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from seriesmart.operators.dedup import latest_per_key
 from seriesmart.sinks.schema import ColumnSpec, conform_schema, spark_schema
@@ -52,6 +52,46 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+_WRITTEN_HERE: set[str] = set()
+"""Table folders that this process has written whole, which it may therefore remove once replaced."""
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    from_path, fs = _hadoop_path(spark, source)
+    to_path, _ = _hadoop_path(spark, target)
+    if not fs.rename(from_path, to_path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def _switch(spark: SparkSession, staged: dict[str, str]) -> None:
+    """Put each staged folder in its target's place; on a failure every old folder is moved back."""
+    version = uuid.uuid4().hex[:12]
+    undo: list[tuple[str, str]] = []
+    own = []
+    try:
+        for target, new in staged.items():
+            if path_exists(spark, target):
+                previous = f"{target}.previous-{version}"
+                if "=" in target.rsplit("/", 1)[1]:  # a partition's old rows must not stay inside its table
+                    table, partition = target.rsplit("/", 1)
+                    previous = f"{table}.previous-{version}/{partition}"
+                    folder, fs = _hadoop_path(spark, f"{table}.previous-{version}")
+                    fs.mkdirs(folder)
+                _move(spark, target, previous)
+                undo.append((previous, target))
+                if target in _WRITTEN_HERE:
+                    own.append(previous)
+            _move(spark, new, target)
+            undo.append((target, new))
+    except Exception:
+        for moved, back in reversed(undo):
+            _move(spark, moved, back)
+        raise
+    for previous in own:
+        _remove_own_staging(spark, previous)
+    _WRITTEN_HERE.update(staged)
+
+
 def _remove_own_staging(spark: SparkSession, path: str) -> None:
     """Remove a folder created by the current call."""
     hpath, fs = _hadoop_path(spark, path)
@@ -63,37 +103,31 @@ def replace_table(
     path: str,
     partition_by: Sequence[str] = (),
     allow_empty: bool = True,
-    schema: StructType | None = None,
 ) -> int:
     """Replace the table at ``path`` with ``df``; returns the number of rows loaded.
 
     With ``allow_empty=False`` an empty result leaves the table untouched and returns 0. Partitioned
     tables are replaced whole (static overwrite), so partitions missing from the result vanish.
-    A table that does not exist yet has nothing to protect and is written in place.
     """
-    spark = df.sparkSession
-    if allow_empty and not path_exists(spark, path):
-        return _write_counted(df, path, partition_by)
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    spark, path = df.sparkSession, path.rstrip("/")
+    staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
     rows = _write_counted(df, staging, partition_by)
     if rows == 0 and not allow_empty:
         _remove_own_staging(spark, staging)
         return 0
-    staged = spark.read.schema(schema or df.schema).parquet(staging)
-    if partition_by:
-        staged = staged.repartition(*[F.col(c) for c in partition_by])
-    final = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        final = final.partitionBy(*partition_by)
-    try:
-        final.parquet(path)
-    except Exception as error:
-        # The target may already be cleared; the staged rows are then the only copy, so keep them.
-        raise RuntimeError(f"replacing {path} failed; the new rows are kept in {staging}") from error
-    _remove_own_staging(spark, staging)
+    _finish(spark, staging, {path: staging})
     return rows
 
 
+def _finish(spark: SparkSession, staging: str, staged: dict[str, str]) -> None:
+    """Switch, or remove the staging folder and leave the table as it was."""
+    try:
+        _switch(spark, staged)
+    except Exception:
+        _remove_own_staging(spark, staging)
+        raise
+
+
 def _write_counted(df: DataFrame, path: str, partition_by: Sequence[str]) -> int:
     """Write to a path that did not exist and count the rows; on failure remove what it created."""
     counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
@@ -130,7 +164,7 @@ def write_replace_partitioned(df: DataFrame, path: str, columns: Sequence[Column
         conformed = conformed.repartition(F.col(partition_col), spread)
     else:
         conformed = conformed.repartition(F.col(partition_col))
-    return replace_table(conformed, path, partition_by=[partition_col], schema=spark_schema(columns))
+    return replace_table(conformed, path, partition_by=[partition_col])
 
 
 def write_replace_inferred(df: DataFrame, path: str) -> int:
@@ -149,21 +183,18 @@ def read_back(spark: SparkSession, path: str, columns: Sequence[ColumnSpec] | No
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> int:
     """Overwrite only the partitions of ``partition_col`` present in ``df``; the others stay.
 
-    The rows are staged first, then copied with dynamic partition overwrite, so a failing query
-    leaves every partition as it was. Returns the number of rows written.
+    The rows are staged first, then each partition's folder is switched, so a failure leaves every
+    partition as it was. Returns the number of rows written.
     """
-    spark = df.sparkSession
+    spark, path = df.sparkSession, path.rstrip("/")
     clustered = df.repartition(F.col(partition_col))
     if not path_exists(spark, path):
         return _write_counted(clustered, path, [partition_col])
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
     rows = _write_counted(clustered, staging, [partition_col])
-    staged = spark.read.schema(df.schema).parquet(staging).repartition(F.col(partition_col))
-    try:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(path))
-    except Exception as error:
-        raise RuntimeError(f"replacing partitions of {path} failed; the new rows are kept in {staging}") from error
+    folder, fs = _hadoop_path(spark, staging)
+    names = [status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory()]
+    _finish(spark, staging, {f"{path}/{name}": f"{staging}/{name}" for name in names})
     _remove_own_staging(spark, staging)
     return rows
 
@@ -202,7 +233,7 @@ def merge_latest(
     rows = incoming if existing is None else existing.unionByName(incoming)
     merged = latest_per_key(rows, keys, order)
     if partition_col is None:
-        return replace_table(merged, path, schema=incoming.schema)
+        return replace_table(merged, path)
     return replace_partitions(merged, path, partition_col)
 
 
@@ -216,7 +247,7 @@ def replace_groups(
     existing = _touched(spark, path, updates, partition_col)
     rows = updates if existing is None else existing.join(updates.select(*keys), on=list(keys), how="left_anti").unionByName(updates)
     if partition_col is None:
-        return replace_table(rows, path, schema=updates.schema)
+        return replace_table(rows, path)
     return replace_partitions(rows, path, partition_col)
 
 

@@ -11,27 +11,31 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from seriesmart.functions.time import DEFAULT_AS_OF, month_start
+from seriesmart.functions.time import DEFAULT_AS_OF, as_of_utc, date_text, month_start, utc_date
+from seriesmart.operators.filters import filter_trailing_months
 from seriesmart.operators.rollups import count_by_month
-from seriesmart.plans.chain import DAILY_TRANSACTIONS_COLUMNS, chain_daily_counts, daily_transactions
+from seriesmart.plans.chain import DAILY_TRANSACTIONS_COLUMNS, TRAILING_MONTHS, chain_daily_counts
 from seriesmart.plans.incidents import MONTHLY_INCIDENTS_COLUMNS
 from seriesmart.plans.market import daily_first_tick_all_series
 from seriesmart.sinks.schema import conform_schema
 from seriesmart.sinks.tables import replace_groups, replace_table
 
 
-def read_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
+def read_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None, schema: StructType | str | None = None) -> DataFrame:
-    """Stream the Parquet files landing in ``folder`` (matching ``file_glob``), oldest first.
+    """Stream the Parquet files landing in ``folder``, oldest first, whatever their names.
 
-    Without ``schema`` it is read from the files already there; pass one for a folder that starts empty.
+    ``file_glob`` narrows them down, for a folder that holds several tables. Without ``schema`` it is read from the files already there; pass one for a folder that starts empty.
     """
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+        schema = (spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read).parquet(folder).schema
+    reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -48,12 +52,19 @@ def start_batches(frame: DataFrame, mode: str, sink, checkpoint: str, available_
 
 
 def start_daily_transactions_stream(blocks: DataFrame, target: str, checkpoint: str,
-                                    as_of: datetime = DEFAULT_AS_OF, available_now: bool = True) -> StreamingQuery:
-    """Keep the trailing-months daily totals current; the target is replaced after each batch."""
-    rollup = daily_transactions(blocks, as_of)
+                                    as_of: datetime | None = DEFAULT_AS_OF, available_now: bool = True) -> StreamingQuery:
+    """Keep the trailing-months daily totals current; the target is replaced after each batch.
+
+    The state holds every day. The month bound applies to what a batch writes, so days leave the window
+    as time passes or when the stream restarts with a later ``as_of``; with None each batch reads the clock.
+    """
+    rollup = blocks.groupBy("timestamp_month", utc_date("timestamp").alias("day")).agg(
+        F.sum("transaction_count").alias("total"))
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        replace_table(conform_schema(batch, DAILY_TRANSACTIONS_COLUMNS), target)
+        kept = filter_trailing_months(batch, "timestamp_month", as_of_utc(as_of), TRAILING_MONTHS)
+        daily = kept.groupBy(date_text("day").alias("date_")).agg(F.sum("total").alias("total_transactions"))
+        replace_table(conform_schema(daily, DAILY_TRANSACTIONS_COLUMNS), target)
 
     return start_batches(rollup, "complete", replace, checkpoint, available_now)
 
