@@ -109,12 +109,13 @@ def mix(documents: DataFrame, weights: DataFrame, max_repeats: int = 3) -> DataF
     """Add size, source_size, target, copies (0 to max_repeats) and taken = copies * size to each document.
 
     `documents` needs doc_id, source and text; every row counts, repeated ones too, and other columns
-    stay. A null source is a source like any other. Empty texts take no part: they get one copy and no
+    stay, but for those named like an added one. A null source is a source like any other. Empty texts take no part: they get one copy and no
     words. A source missing from `weights`, or weighing nothing, is left out of the mix.
     """
     size_class = F.when(F.col("size") <= CLASSES_PER_DOUBLING, F.col("size")).otherwise(
         F.floor(F.log2("size") * CLASSES_PER_DOUBLING)
     )
+    documents = documents.drop("source_size", "target", "copies", "taken")
     sized = documents.withColumn("size", word_count(F.col("text"))).withColumn("_class", size_class.cast("int"))
     counted = sized.groupBy("source", "_class").agg(F.count("*").alias("documents"), F.sum("size").alias("words"))
     one_class = F.struct(

@@ -33,7 +33,7 @@ ANCHOR = 20
 """Bytes of the substrings that anchors are chosen from. Shorter ones give fewer stretches, but more
 that share an anchor by chance."""
 
-BATCH = 4096
+BATCH = 1024
 """Documents whose stretches are sorted together."""
 
 _FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
@@ -281,7 +281,8 @@ def _removed(data: bytes, repeats, length: int) -> np.ndarray:
 
 
 def _joined(documents: DataFrame, length: int) -> DataFrame:
-    return documents.where(F.col("doc_id").isNotNull()).join(repeated_strings(documents, length), "doc_id", "left")
+    repeats = repeated_strings(documents, length).withColumnRenamed("repeats", "_repeats")
+    return documents.where(F.col("doc_id").isNotNull()).join(repeats, "doc_id", "left")
 
 
 def removal_summary(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -304,7 +305,7 @@ def removal_summary(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     joined = _joined(documents.select("doc_id", "text"), length)
-    return joined.select("doc_id", summary("text", "repeats").alias("_")).select("doc_id", "_.*")
+    return joined.select("doc_id", summary("text", "_repeats").alias("_")).select("doc_id", "_.*")
 
 
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -324,7 +325,7 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    named = _joined(documents, length).withColumn("text", cut("text", "repeats"))
+    named = _joined(documents, length).withColumn("text", cut("text", "_repeats"))
     return named.select(*documents.columns).unionByName(documents.where(F.col("doc_id").isNull()))
 
 

@@ -142,7 +142,8 @@ def with_token_counts(documents: DataFrame, ranks_path: str) -> DataFrame:
             yield pd.DataFrame(rows, columns=["tokens_before", "tokens_after", "chars_after", "chars_encoded_again"])
 
     counted = documents.withColumn("_counts", count("text", "edits"))
-    return counted.select(*[F.col(c) for c in documents.columns], "_counts.*")
+    added = counted.schema["_counts"].dataType.fieldNames()
+    return counted.select(*[c for c in documents.columns if c not in added], "_counts.*")
 
 
 def default_ranks_path(name: str = "byte_bpe_50k.tiktoken") -> str:
