@@ -1,6 +1,6 @@
 """Approximate aggregates for long histories.
 
-Both sketches are mergeable aggregation buffers (HyperLogLog++ and Greenwald-Khanna), so they run in
+Both sketches are mergeable aggregation buffers (HyperLogLog and Greenwald-Khanna), so they run in
 the same partial/final aggregation as exact sums and never gather a group's rows in one place.
 """
 
@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.time import utc_date
 
-# Relative standard deviation of the distinct-count sketch. At 2% a day's estimate is within 5%
-# of the exact count at 2.5 standard deviations (about 99% of days) and within 15% at 7.5; a 1%
-# sketch is four times larger and several times slower to merge.
-DISTINCT_RSD = 0.02
+# Size of the distinct-count sketch: 2^12 registers. Small counts are exact, large ones err by about 1.6%.
+DISTINCT_LG_K = 12
 
 # Accuracy of the quantile sketch: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -24,10 +22,10 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_by_period(
     df: DataFrame, ts_col: str, value: Column, name: str = "distinct", period_name: str = "day",
-    rsd: float = DISTINCT_RSD, count_name: str | None = None,
+    lg_k: int = DISTINCT_LG_K, count_name: str | None = None,
 ) -> DataFrame:
     """Per UTC day: estimated number of distinct values, optionally with the exact row count."""
-    aggs = [F.approx_count_distinct(value, rsd).alias(name)]
+    aggs = [F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)), F.lit(0)).alias(name)]
     if count_name:
         aggs.append(F.count(F.lit(1)).alias(count_name))
     return df.groupBy(utc_date(F.col(ts_col)).alias(period_name)).agg(*aggs)

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmart.functions.time import DEFAULT_AS_OF, date_text, today_of, utc_date
+from seriesmart.functions.time import DEFAULT_AS_OF, date_text, day_start, today_of, trailing_month_bound, utc_date
 from seriesmart.operators.approx import approx_distinct_by_period
 from seriesmart.operators.change import pct_change_year_ago
 from seriesmart.operators.dedup import first_per_key
@@ -226,7 +226,9 @@ FROM t LEFT JOIN c ON t.date_ = c.eth_date
 def two_chain_daily_panel(blocks: DataFrame, chain_txns: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Daily block totals beside the second chain's count of the same day, every day."""
     totals = daily_transactions(blocks, as_of)
-    counts = chain_daily_counts(chain_txns).select(date_text("day").alias("chain_day"),
+    # No day before the totals' first month can match, so the scan may skip what lies before it.
+    recent = chain_txns.where(F.col("block_timestamp") >= day_start(trailing_month_bound(as_of, TRAILING_MONTHS)))
+    counts = chain_daily_counts(recent).select(date_text("day").alias("chain_day"),
                                                    F.col("transactions").alias("chain_transactions"))
     joined = join_on_date(totals, counts, "date_", "chain_day", "left")
     return joined.select("date_", "total_transactions", "chain_transactions")

@@ -11,12 +11,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmart.functions.time import DEFAULT_AS_OF, date_text, day_start, timestamp_literal, today_of
+from seriesmart.functions.time import DEFAULT_AS_OF, date_text, day_start, timestamp_literal, today_of, trailing_days_window
 from seriesmart.operators.filters import filter_pruned_range, filter_trailing_days
 from seriesmart.operators.joins import ChainStep, join_series_chain
 from seriesmart.operators.rollups import count_by_month, sum_by_day
 from seriesmart.plans.chain import DAILY_TRANSACTIONS_SQL, TODAY_CHAIN_COUNT_SQL, blocks_monthly_totals, daily_transactions, today_chain_count
 from seriesmart.plans.economy import (
+    INFLATION_START,
     INFLATION_SERIES,
     MONTHLY_INFLATION_ALL_SERIES_SQL,
     monthly_inflation_all_series,
@@ -172,7 +173,9 @@ def panel_with_share_history(blocks: DataFrame, responses: DataFrame, as_of: dat
     """Daily totals and first prices with each day's market shares from the share history."""
     totals = _trailing_totals(blocks, as_of, with_month_bound=True).select(
         date_text("day").alias("date_"), "total_transactions")
-    shares = share_history(responses, as_of).select(
+    first_day = trailing_days_window(as_of, 365)[0].date()
+    recent = responses.where(F.col("fetched_at") >= day_start(first_day))
+    shares = share_history(recent, as_of).select(
         date_text("date").alias("share_date"), "btc_dominance", "usdt_dominance")
     panel = join_series_chain(totals, [
         ChainStep(daily_price(responses, as_of), "date_", "timestamp", "inner"),
@@ -197,6 +200,10 @@ def monthly_panel(observations: DataFrame, crimes: DataFrame, blocks: DataFrame,
                   as_of: datetime = DEFAULT_AS_OF, price_series: str = PRICE_SERIES) -> DataFrame:
     """Monthly inflation beside cleared incidents, block transactions and the mean bitcoin price."""
     inflation = monthly_inflation_levels(observations, as_of).select("month", F.col("value").alias("inflation"))
+    # The inflation series starts here, so the scans of the other tables may too.
+    start = day_start(INFLATION_START)
+    crimes, ticks = crimes.where(F.col("clearance_date") >= start), ticks.where(F.col("ts") >= start)
+    blocks = blocks.where(F.col("timestamp_month") >= F.lit(INFLATION_START))
     incidents = count_by_month(crimes.select("clearance_date", "unique_key"), "clearance_date", "unique_key",
                                name="total_crimes", period_name="crime_month")
     transactions = blocks_monthly_totals(blocks).select(F.col("month").alias("block_month"), "total_transactions")

@@ -187,7 +187,7 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> int:
     partition as it was. Returns the number of rows written.
     """
     spark, path = df.sparkSession, path.rstrip("/")
-    clustered = df.repartition(F.col(partition_col))
+    clustered = df.hint("rebalance", partition_col)  # few files a partition; adaptive execution splits large ones
     if not path_exists(spark, path):
         return _write_counted(clustered, path, [partition_col])
     staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
@@ -269,6 +269,8 @@ def insert_new_rows(
             fresh = incoming.join(existing.select(*keys), on=list(keys), how="left_anti")
         else:
             fresh = incoming.subtract(existing)
+    if partition_col:
+        fresh = fresh.hint("rebalance", partition_col)
     counter = Observation(f"appended_{uuid.uuid4().hex[:8]}")
     writer = fresh.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if partition_col:

@@ -113,3 +113,23 @@ def test_a_null_month_has_no_change(spark):
     monthly = spark.createDataFrame([(None, 5), (date(2024, 1, 1), 4), (date(2025, 1, 1), 6)], "month DATE, n INT")
     found = {row.month: row.yoy for row in pct_change_year_ago(monthly, "n").collect()}
     assert found == {None: None, date(2024, 1, 1): None, date(2025, 1, 1): 50.0}
+
+
+@pytest.mark.parametrize("panel, scans", [
+    ("two_chain_daily_panel", {"timestamp_month", "block_timestamp"}),
+    ("monthly_panel", {"timestamp_month", "clearance_date", "ts"}),
+])
+def test_panels_bound_the_scans_they_join(spark, sf001, panel, scans):
+    from seriesmart.plans import panels
+
+    build = getattr(chain if panel == "two_chain_daily_panel" else panels, f"{panel}_from_tables")
+    plan = build(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert all(any(f"GreaterThanOrEqual({column}," in line for line in pushed) for column in scans)
+
+
+def test_few_sender_days_are_counted_exactly(spark, sf001):
+    found = {row.day: row[1] for row in chain.approx_daily_active_senders_from_tables(spark, sf001).collect()}
+    sent = spark.read.parquet(f"{sf001}/chain_txns.parquet")
+    exact = sent.groupBy(F.to_date("block_timestamp").alias("day")).agg(F.countDistinct(F.lower("from_address")).alias("n"))
+    assert all(abs(found[row.day] - row.n) <= 0.05 * row.n for row in exact.collect())
