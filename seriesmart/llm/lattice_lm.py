@@ -5,6 +5,10 @@ by a forward recursion in log space. The pieces' scores are relative frequencies
 training texts. Words seen in training are pieces of their own, discounted so that unseen words get their share:
 the probabilities of all possible words, with the end of a text, add up to one.
 
+Texts are of different kinds, such as languages, with words of their own. A text's probability is the sum over
+the kinds: how common the kind is in training, times the probability of the text's words in that kind. The
+kind of a text is read in training only, never when it is scored.
+
 Word counts stay distributed. Only the scores of the most frequent words are broadcast, up to a fixed
 number; all others reach their documents through a join.
 """
@@ -28,16 +32,24 @@ from seriesmart.llm.url_filter import LOWER, UPPER
 from seriesmart.sources import read_table
 
 FREQUENT_WORDS = 250_000
-"""Words, at most, whose scores are broadcast: some 20 MB. The rest are joined."""
+"""Words, at most, whose scores are broadcast: some 40 MB. The rest are joined."""
+
+KINDS = 8
+"""Kinds of text, at most, that get word frequencies of their own. The rest share the general ones."""
+
+GENERAL_SHARE = 0.1
+"""Part of a kind's probability that goes by the general word frequencies, for words new to that kind."""
 
 START = "▁"
 """Marks the pieces that begin a word."""
 
 
-def words(text: Column) -> Column:
-    """Runs of characters other than ASCII white space, with A-Z lower-cased; none for null."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
-    return F.filter(F.split(lowered, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+def spoken_words(documents: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row for each `word` of the texts: runs of characters other than ASCII white space, with A-Z lower-cased."""
+    cut = documents.select(*columns, F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
+    # lower() is much faster than translate(), and the same for ASCII words.
+    ascii_only = F.octet_length("word") == F.char_length("word")
+    return cut.withColumn("word", F.when(ascii_only, F.lower("word")).otherwise(F.translate("word", UPPER, LOWER)))
 
 
 def _load(model: bytes) -> sentencepiece.SentencePieceProcessor:
@@ -108,24 +120,57 @@ class Lattice:
         return reached[-1] + self.stop
 
 
-def word_scores(documents: DataFrame, training: Column, model: bytes) -> tuple[DataFrame, DataFrame]:
+def _log10_sum(terms: list[Column]) -> Column:
+    """log10 of a sum whose terms are given as logarithms; exp() of a long text's logarithm alone would be zero."""
+    if len(terms) == 1:
+        return terms[0]
+    top = F.greatest(*terms)
+    return top + F.log10(sum((F.pow(F.lit(10.0), term - top) for term in terms), F.lit(0.0)))
+
+
+@dataclass(frozen=True)
+class Scores:
+    """What training found: `words` has a row for each word, `end` the same values for the end of a text.
+
+    The values are known, base and one logarithm to base 10 for each kind of text, whose own are in `priors`.
+    """
+
+    words: DataFrame
+    end: dict[str, float]
+    priors: list[float]
+    train_tokens: int
+
+    @property
+    def columns(self) -> list[str]:
+        return ["known", "base", *(f"score_{k}" for k in range(len(self.priors)))]
+
+
+def word_scores(documents: DataFrame, training: Column, model: bytes, kind: Column) -> Scores:
     """Scores of every word of the documents, learnt from the rows where `training` holds.
 
-    Returns (word, uses, known, base, score) and one row (train_tokens, end_known, end_base, end_score).
     With c occurrences of a token among N, V of them distinct, base is the logarithm to base 10 of
-    (c + 0.1) / (N + 0.1 (V + 1)), and score that of the model. The end of a text is a token too.
+    (c + 0.1) / (N + 0.1 (V + 1)). The end of a text is a token too. The first kind of text stands for all.
     """
+    kind = F.coalesce(kind.cast("string"), F.lit(""))
+    sizes = documents.where(training).groupBy(kind.alias("kind")).count().orderBy(F.desc("count"), "kind")
+    ends = documents.where(training).count()
+    kinds = sizes.limit(KINDS).collect()
+    seen_in = [f"seen_{k}" for k in range(1, len(kinds) + 1)]
+    numbered = F.coalesce(*(F.when(kind == row["kind"], k) for k, row in enumerate(kinds, 1)), F.lit(0))
     counted = written(
-        documents.select(training.cast("int").alias("seen"), F.explode(words(F.col("text"))).alias("word"))
+        spoken_words(documents, F.when(training, numbered).alias("kind"))
         .groupBy("word")
-        .agg(F.sum("seen").alias("seen"), F.count("*").alias("uses"))
+        .agg(
+            F.count("kind").alias("seen"), F.count("*").alias("uses"),
+            *(F.count_if(F.col("kind") == k).alias(name) for k, name in enumerate(seen_in, 1)),
+        )
     )
-    ends = documents.where(training).count()
     totals = counted.agg(
-        F.coalesce(F.sum("seen"), F.lit(0)).alias("tokens"), F.count_if(F.col("seen") > 0).alias("distinct"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ["seen", *seen_in]),
+        F.count_if(F.col("seen") > 0).alias("distinct"),
         F.count_if(F.col("seen") == 1).alias("once"), F.count_if(F.col("seen") == 2).alias("twice"),
     ).first()
-    tokens, distinct = totals["tokens"] + ends, totals["distinct"] + (ends > 0)
+    tokens, distinct = totals["seen"] + ends, totals["distinct"] + (ends > 0)
     discount = min(0.95, max(0.05, totals["once"] / max(1, totals["once"] + 2 * totals["twice"])))
     unseen = discount * distinct / tokens if tokens else 0.5
     lattice = Lattice.from_counts(model, piece_counts(counted.where("seen > 0"), model))
@@ -133,63 +178,72 @@ def word_scores(documents: DataFrame, training: Column, model: bytes) -> tuple[D
     @F.pandas_udf("double")
     def spelt(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for column in batches:
-            yield pd.Series([lattice.log_probability(word) for word in column], dtype=float)
+            yield pd.Series([lattice.log_probability(word) for word in column], dtype=float) / math.log(10)
 
     def base(seen: Column) -> Column:
         return F.log10((seen + 0.1) / (tokens + 0.1 * (distinct + 1)))
 
-    # exp() of a very long word's logarithm is zero, so the two terms are added as logarithms.
-    of_pieces = spelt("word") + math.log(unseen)
-    of_word = F.when(F.col("seen") > 0, F.log((F.col("seen") - discount) / max(1, tokens)))
-    larger, smaller = F.greatest("_pieces", "_word"), F.least("_pieces", "_word")
-    both = F.coalesce(larger + F.log1p(F.exp(smaller - larger)), F.col("_pieces")) / math.log(10)
+    def among(kind_seen: Column, k: int) -> Column:
+        """A kind's own frequency of a token, beside its general score."""
+        size = totals[seen_in[k]] + kinds[k]["count"]
+        general = F.col("score_0") + math.log10(GENERAL_SHARE)
+        own = F.log10(kind_seen * ((1 - GENERAL_SHARE) / size))
+        return F.when(kind_seen > 0, _log10_sum([general, own])).otherwise(general)
+
+    of_pieces = F.col("_pieces") + math.log10(unseen)
+    of_word = F.log10((F.col("seen") - discount) / max(1, tokens))
     scored = written(
-        counted.withColumn("_pieces", of_pieces).withColumn("_word", of_word)
-        .select("word", "uses", (F.col("seen") > 0).alias("known"), base(F.col("seen")).alias("base"), both.alias("score"))
-    )
-    end = F.lit(ends)
-    end_row = documents.sparkSession.range(1).select(
-        F.lit(tokens).cast("long").alias("train_tokens"), F.lit(int(ends > 0)).cast("long").alias("end_known"),
-        base(end).alias("end_base"), F.lit(math.log10((ends - discount) / tokens if ends else 0.5)).alias("end_score"),
+        counted.withColumn("_pieces", spelt("word"))
+        .withColumn("score_0", F.when(F.col("seen") > 0, _log10_sum([of_pieces, of_word])).otherwise(of_pieces))
+        .select(
+            "word", "uses", (F.col("seen") > 0).cast("long").alias("known"), base(F.col("seen")).alias("base"), "score_0",
+            *(among(F.col(name), k).alias(f"score_{k + 1}") for k, name in enumerate(seen_in)),
+        )
     )
-    return scored, end_row
-
-
-def with_probabilities(documents: DataFrame, training: Column, model: bytes) -> DataFrame:
+    end = {
+        "known": int(ends > 0), "base": math.log10((ends + 0.1) / (tokens + 0.1 * (distinct + 1))),
+        "score_0": math.log10((ends - discount) / tokens if ends else 0.5),
+    }
+    for k, row in enumerate(kinds):
+        own = (1 - GENERAL_SHARE) * row["count"] / (totals[seen_in[k]] + row["count"])
+        end[f"score_{k + 1}"] = math.log10(own + GENERAL_SHARE * 10 ** end["score_0"])
+    others = ends - sum(row["count"] for row in kinds)
+    priors = [math.log10((size + 1) / (ends + len(kinds) + 1)) for size in [others, *(row["count"] for row in kinds)]]
+    return Scores(scored, end, priors, tokens)
+
+
+def with_probabilities(documents: DataFrame, training: Column, model: bytes, kind: Column | None = None) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of each whole text.
 
-    The scores are the sums over its words and its end. A null text has just an end; rows that share a
-    doc_id are added up.
+    `kind` tells texts with different words apart, such as their language; null is a kind too. The scores
+    cover the words and the end. A null text has just an end; rows that share a doc_id are added up.
     """
-    scored, end = word_scores(documents, training, model)
-    frequent = scored.orderBy(F.desc("uses"), "word").limit(FREQUENT_WORDS)
-    spoken = documents.select("doc_id", F.explode(words(F.col("text"))).alias("word"))
+    found = word_scores(documents, training, model, F.lit("") if kind is None else kind)
+    frequent = found.words.orderBy(F.desc("uses"), "word").limit(FREQUENT_WORDS)
     # One pass adds up a document's frequent words and counts each of its rare ones. The frequent words'
     # sum goes by a name that no word can have, different for each document to keep the join even.
     sum_name = F.concat(F.lit(" "), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     told = (
-        spoken.join(F.broadcast(frequent), "word", "left")
+        spoken_words(documents, "doc_id").join(F.broadcast(frequent), "word", "left")
         .groupBy("doc_id", F.when(F.col("uses").isNull(), F.col("word")).otherwise(sum_name).alias("word"))
-        .agg(
-            F.count("*").alias("n_tokens"), F.count_if(F.col("known")).alias("n_known"),
-            F.sum("base").alias("base_score"), F.sum("score").alias("score"),
-        )
+        .agg(F.count("*").alias("n_tokens"), *(F.sum(name).alias(name) for name in found.columns))
     )
-    rare = scored.select("word", F.col("known").cast("long").alias("_known"), F.col("base").alias("_base"),
-                         F.col("score").alias("_score"))
+    rare = found.words.select("word", *(F.col(name).alias(f"_{name}") for name in found.columns))
     spoken_sums = told.join(rare, "word", "left").select(
-        "doc_id", "n_tokens", F.coalesce(F.col("_known") * F.col("n_tokens"), "n_known").alias("n_known"),
-        F.coalesce(F.col("_base") * F.col("n_tokens"), "base_score").alias("base_score"),
-        F.coalesce(F.col("_score") * F.col("n_tokens"), "score").alias("score"),
+        "doc_id", "n_tokens",
+        *(F.coalesce(F.col(f"_{name}") * F.col("n_tokens"), name).alias(name) for name in found.columns),
     )
-    values = end.first()
     ends = documents.select(
-        "doc_id", F.lit(1).cast("long").alias("n_tokens"), F.lit(values["end_known"]).cast("long").alias("n_known"),
-        F.lit(values["end_base"]).alias("base_score"), F.lit(values["end_score"]).alias("score"),
+        "doc_id", F.lit(1).cast("long").alias("n_tokens"), *(F.lit(found.end[name]).alias(name) for name in found.columns)
+    )
+    sums = spoken_sums.unionByName(ends).groupBy("doc_id").agg(
+        *(F.sum(name).alias(name) for name in ["n_tokens", *found.columns])
     )
-    sums = [F.sum(column).alias(column) for column in ("n_tokens", "n_known", "base_score", "score")]
-    return spoken_sums.unionByName(ends).groupBy("doc_id").agg(*sums).withColumn(
-        "train_tokens", F.lit(values["train_tokens"]).cast("long")
+    of_kinds = [F.col(f"score_{k}") + prior for k, prior in enumerate(found.priors)]
+    return sums.select(
+        "doc_id", "n_tokens", F.col("known").cast("long").alias("n_known"),
+        F.lit(found.train_tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),
+        _log10_sum(of_kinds).alias("score"),
     )
 
 
@@ -200,10 +254,10 @@ def read_vocabulary(path: str | None = None) -> bytes:
 
 
 def text_probabilities_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Score every document, learning from nine of ten folds."""
-    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    """Score every document, learning words and languages from nine of ten folds."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     held_out = fold(F.col("doc_id"), 10) == 0
-    found = with_probabilities(documents, ~held_out, read_vocabulary())
+    found = with_probabilities(documents, ~held_out, read_vocabulary(), F.col("lang"))
     return found.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

@@ -97,6 +97,21 @@ def test_text_probabilities(spark, frequent, monkeypatch):
         assert math.isclose(found[i].base_score, base) and found[i].train_tokens == total and -math.inf < found[i].score < 0
 
 
+def test_kinds_of_text_help_to_predict_its_words(spark):
+    rng = random.Random(5)
+    vocabularies = [_text(rng, 40).split(), _text(rng, 40).upper().split()[::-1]]
+    vocabularies[1] = [word + "x" for word in vocabularies[1]]
+    rows = [(i, " ".join(rng.choices(vocabularies[i % 2], k=60)), [None, "b"][i % 2]) for i in range(80)]
+    frame = spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING")
+
+    def score(kind):
+        found = lattice_lm.with_probabilities(frame, F.col("doc_id") < 60, lattice_lm.read_vocabulary(), kind)
+        return found.where("doc_id >= 60").agg(F.sum("score")).first()[0]
+
+    assert score(F.col("lang")) > score(None) + 20 * 60 * 0.2
+    assert math.isclose(score(None), score(F.lit("same")), rel_tol=0.01)
+
+
 def test_url_verdicts(spark):
     rows = {
         "https://WWW.Example.com/en/1": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
