@@ -1,4 +1,4 @@
-"""Histories that summarise raw rows per address, per coin pair and day, and per refresh job."""
+"""Histories that summarise raw rows per address, coin pair, stock ticker, incident type and refresh job."""
 
 from __future__ import annotations
 
@@ -74,3 +74,44 @@ def refresh_audit_history(audit: DataFrame) -> DataFrame:
 
 def refresh_audit_history_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return refresh_audit_history(read_table(spark, root, "refresh_audit"))
+
+
+def coin_ticker_correlation(ticks: DataFrame, bars: DataFrame) -> DataFrame:
+    """Correlation of every coin pair's returns with every stock ticker's, over the dates that both have.
+
+    A return spans the time since the previous common date, so weekends are bridged on both sides alike.
+    """
+    above_zero = (F.col("close") > 0) & ~F.isnan("close")
+    coins = coin_daily_bars(ticks).where(above_zero).select("series_id", "day", F.col("close").alias("coin"))
+    stocks = bars.where(above_zero).select("ticker", F.col("bar_date").alias("day"), F.col("close").alias("stock")).distinct()
+    by_day = Window.partitionBy("series_id", "ticker").orderBy("day")
+    returns = coins.join(stocks, "day").select(
+        "series_id", "ticker", *((F.col(side) / F.lag(side).over(by_day) - 1).alias(side) for side in ("coin", "stock"))
+    ).where("coin IS NOT NULL")
+    varied = (F.min("coin") < F.max("coin")) & (F.min("stock") < F.max("stock"))
+    # corr() fails on returns that are all equal.
+    correlation = F.try_divide(F.covar_pop("coin", "stock"), F.stddev_pop("coin") * F.stddev_pop("stock"))
+    return returns.groupBy("series_id", "ticker").agg(
+        F.count("*").alias("returns"),
+        F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation"),
+    ).where("returns >= 2")
+
+
+def coin_ticker_correlation_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return coin_ticker_correlation(read_table(spark, root, "price_ticks"), read_table(spark, root, "index_bars"))
+
+
+def incident_clearance_cohorts(crimes: DataFrame) -> DataFrame:
+    """Each month's incidents by type: how many were cleared since, and the median days that took.
+
+    Repeated rows count once. Clearances dated before the incident count as negative days.
+    """
+    days = (F.unix_micros("clearance_date") - F.unix_micros("timestamp")) / 86_400_000_000
+    return crimes.distinct().groupBy(F.trunc(utc_date("timestamp"), "month").alias("month"), "primary_type").agg(
+        F.count("*").alias("incidents"), F.count("clearance_date").alias("cleared"),
+        (F.count("clearance_date") / F.count("*")).alias("cleared_share"), F.median(days).alias("median_days"),
+    )
+
+
+def incident_clearance_cohorts_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return incident_clearance_cohorts(read_table(spark, root, "crimes"))
