@@ -39,6 +39,7 @@ REPORTS = {
     "share_history": (market.share_history, ["api_responses"]),
     "daily_first_tick_all_series": (market.daily_first_tick_all_series, ["price_ticks"]),
     "monthly_means_all_series": (economy.monthly_means_all_series, ["econ_observations"]),
+    "series_forecast": (economy.series_forecast, ["econ_observations"]),
     "observation_vintage_latest": (economy.observation_vintage_latest, ["econ_observations"]),
     "incidents_yoy_change": (incidents.incidents_yoy_change, ["crimes"]),
     "approx_daily_active_senders": (chain.approx_daily_active_senders, ["chain_txns"]),

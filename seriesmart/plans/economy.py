@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesmart.functions.numeric import to_number
@@ -199,6 +199,39 @@ FROM m a LEFT JOIN m b ON b.series_id = a.series_id AND b.month = a.month - INTE
 """
 
 
+def series_forecast(observations: DataFrame, as_of: datetime = DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+    """Expected monthly level of every series for the months after its last known one.
+
+    Each series goes on from its newest level by its usual monthly step, the median change over a year
+    divided by twelve, which neither seasons nor single odd readings move. It starts from the newest
+    level, or, where that is odd itself (less than half or more than twice the median of the last
+    three), from that median. A series without two levels a year apart stays level.
+    """
+    known = monthly_means_all_series(observations, as_of).where(F.col("value").isNotNull()).select(
+        "series_id", "value", (F.year("month") * 12 + F.month("month")).alias("number"), "month"
+    )
+    year_ago = Window.partitionBy("series_id").orderBy("number").rangeBetween(-12, -12)
+    per_series = known.withColumn("change", F.col("value") - F.first("value").over(year_ago)).groupBy("series_id").agg(
+        F.coalesce(F.median("change") / 12, F.lit(0.0)).alias("step"), F.max("month").alias("last"),
+        # One entry for each month on the calendar, so the list stays short.
+        F.slice(F.sort_array(F.collect_list(F.struct("number", "value")), asc=False), 1, 3).alias("newest"),
+    )
+    newest = F.col("newest")[0]["value"]
+    usual = F.get(F.array_sort(F.col("newest")["value"]), F.floor(F.size("newest") / 2).cast("int"))
+    odd = (F.abs(newest) < F.abs(usual) / 2) | (F.abs(newest) > F.abs(usual) * 2)
+    return per_series.select(
+        "series_id", "last", "step", F.when(odd, usual).otherwise(newest).alias("level"),
+        F.explode(F.sequence(F.lit(1), F.lit(months))).alias("ahead"),
+    ).select(
+        "series_id", F.add_months("last", F.col("ahead")).alias("month"),
+        (F.col("level") + F.col("step") * F.col("ahead")).alias("forecast"),
+    )
+
+
+def series_forecast_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return series_forecast(read_table(spark, root, "econ_observations"))
+
+
 def monthly_inflation_levels(
     observations: DataFrame, as_of: datetime = DEFAULT_AS_OF, series_id: str = INFLATION_SERIES,
     start: date = INFLATION_START,

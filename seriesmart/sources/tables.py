@@ -10,7 +10,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,9 +19,21 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Lazy scan of a named Parquet table."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table_path(root, name))
+    """Lazy scan of a named Parquet table.
+
+    Timestamps stored without a time zone are read as UTC instants, unless a schema says otherwise.
+    """
+    path = table_path(root, name)
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
+    table = spark.read.parquet(path)
+    if not any(isinstance(field.dataType, TimestampNTZType) for field in table.schema):
+        return table
+    instants = [
+        StructField(f.name, TimestampType() if isinstance(f.dataType, TimestampNTZType) else f.dataType, True, f.metadata)
+        for f in table.schema
+    ]
+    return spark.read.schema(StructType(instants)).parquet(path)
 
 
 def scan_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame], args: dict | None = None) -> DataFrame:
