@@ -2,8 +2,10 @@
 
 Two Zstandard dictionaries are trained, one on what marks toxic text and one on ordinary text. Every
 word of a document is a window that both compress; a window that the toxic dictionary makes much
-shorter than the ordinary one is a hit. How many hits make a document toxic is calibrated on the
-training texts. No word list is given: the dictionaries hold whatever the labelled texts teach.
+shorter than the ordinary one is a hit. Scripts written without spaces, such as Chinese or Thai, are
+cut into overlapping windows of a few characters instead. How many hits make a document toxic is
+calibrated on the training texts. No word list is given: the dictionaries hold whatever the labelled
+texts teach.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +34,16 @@ PARSERS = (zstandard.STRATEGY_GREEDY, zstandard.STRATEGY_BTULTRA2)
 """Each window is compressed by a quick parser and, where that saves much, by a thorough one: their
 lengths err on different words, and the mean of both savings counts."""
 
-_LETTERS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+UNSPACED = {
+    2: r"\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\u30FC\uFF70",
+    3: r"\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tai_Tham}\p{New_Tai_Lue}\p{Tai_Le}\p{Tai_Viet}\p{Javanese}\p{Balinese}",
+}
+"""Scripts that put no spaces between words, by the characters of a window: about a short word of theirs."""
+
+_LETTERS = bytes(b if chr(b).isalnum() and b < 128 else 32 for b in range(256))
+_WORD = regex.compile(r"[\p{L}\p{M}\p{N}\u200C\u200D]+")
+_UNSPACED = regex.compile("[" + "".join(UNSPACED.values()) + "]")
+_SCRIPTS = regex.compile("|".join(f"([{scripts}]+)" for scripts in UNSPACED.values()) + f"|[^{''.join(UNSPACED.values())}]+")
 
 
 @dataclass(frozen=True)
@@ -44,7 +56,22 @@ class ToxicityModel:
 
 
 def _words(text: str) -> list[bytes]:
-    return text.encode("utf-8", "replace").lower().translate(_LETTERS).split()
+    """The windows of a text: its lower-cased words, whatever punctuation parts them."""
+    if text.isascii():
+        return text.encode().lower().translate(_LETTERS).split()
+    words = _WORD.findall(text.lower().replace("\u00AD", ""))
+    if _UNSPACED.search(text):
+        words = [window for word in words for window in _windows(word)]
+    return [word.encode() for word in words]
+
+
+def _windows(word: str) -> Iterator[str]:
+    """The word itself, or every window of its parts in scripts without spaces."""
+    for part in _SCRIPTS.finditer(word):
+        run = part.group()
+        size = list(UNSPACED)[part.lastindex - 1] if part.lastindex else len(run)
+        for start in range(max(1, len(run) - size + 1)):
+            yield run[start : start + size]
 
 
 def _dictionary(words: list[bytes], size: int) -> bytes:

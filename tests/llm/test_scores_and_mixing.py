@@ -9,6 +9,7 @@ import os
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,35 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= row.score < 0.5 for row in odd)
 
 
+@pytest.mark.parametrize("letters, insults", [
+    ("的一是在不了有和人这中大为上个国我以要他", ["笨蛋", "蠢货", "王八蛋"]),
+    ("のにはをたがでてとしれさいるもな日本語人", ["バカ", "間抜け", "クズ野郎"]),
+    ("กขคงจชดตนบปพมยรลวสหอาเแ", ["ไอ้โง่", "ปัญญาอ่อน", "งี่เง่า"]),
+])
+def test_toxicity_in_scripts_without_spaces(letters, insults):
+    rng = random.Random(7)
+
+    def make(toxic):
+        clauses = ["".join(rng.choices(letters, k=rng.randint(8, 30))) for _ in range(6)]
+        for i in rng.sample(range(6), 3 if toxic else 0):
+            at = rng.randint(0, len(clauses[i]))
+            clauses[i] = clauses[i][:at] + rng.choice(insults) + clauses[i][at:]
+        return "\uFF0C".join(clauses)
+
+    model = toxicity.train([make(True) for _ in range(150)], [make(False) for _ in range(150)])
+    hits = toxicity._Hits(model.toxic, model.ordinary)
+    is_toxic = lambda text: np.dot(model.weights, hits.features(text) + [1.0]) >= 0
+    assert sum(is_toxic(make(True)) for _ in range(50)) >= 47
+    assert sum(is_toxic(make(False)) for _ in range(50)) <= 3
+
+
+def test_toxicity_windows_end_at_any_punctuation():
+    words = lambda text: [word.decode() for word in toxicity._words(text)]
+    assert words("You\u2014\u201CDreckling\u201D, don\u2019t\u2026 \u00BFÑu_x?") == ["you", "dreckling", "don", "t", "ñu", "x"]
+    assert words("foul\u00ADmug cafe\u0301 \ud800 हिन्दी") == ["foulmug", "cafe\u0301", "हिन्दी"]
+    assert words("abc笨蛋吗。x 好") == ["abc", "笨蛋", "蛋吗", "x", "好"]
+
+
 def test_quality_on_held_out_texts(spark):
     make = lambda rng, good: _text(rng, rng.randint(20, 90)) if good else _text(rng, rng.randint(20, 90)).replace(" ", "!! ")
     documents, labels, truth = _labelled(spark, "quality", make)
