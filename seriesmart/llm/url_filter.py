@@ -2,13 +2,16 @@
 
 A rule for the host decides first. Where none fits, the whole URL is searched for unwanted terms with
 one Aho-Corasick automaton: a single strict term blocks the page, soft terms block it only when
-several different ones occur. Terms count only as whole words, so "sussex" holds no "sex".
+several different ones occur. Terms count only as whole words, so "sussex" holds no "sex", and
+percent-escapes are decoded first. The forms of a word, such as its plural, are one term.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -19,11 +22,47 @@ from seriesmart.sources import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-STRICT_TERMS = ("camgirl", "camgirls", "cialis", "escort", "escorts", "hentai", "porn", "porno", "viagra", "xxx")
+STRICT_TERMS = (
+    # Pornography: words with hardly any other use, and the best-known names of such sites.
+    "porn porns porno pornos pornographic pornography pornstar pornstars", "pornografia pornografie pornographie", "порно",
+    "xxx xxxx", "hentai hentais", "camgirl camgirls camboy camboys", "camsex sexcam sexcams", "escort escorts",
+    "blowjob blowjobs", "handjob handjobs", "cumshot cumshots", "creampie creampies", "gangbang gangbangs", "bukkake",
+    "upskirt upskirts", "bdsm", "nsfw", "x-rated", "sexkontakte",
+    "pornhub", "xvideos", "xhamster", "xnxx", "redtube", "youporn", "chaturbate",
+    # Medicines that are mostly offered by unsolicited advertising.
+    "viagra", "cialis", "levitra", "kamagra", "sildenafil", "tadalafil",
+    # Broken software.
+    "warez", "keygen keygens", "crackz", "serialz",
+)
+"""Terms that block a page alone. The forms of a term stand side by side and count as one."""
+
 SOFT_TERMS = (
-    "adult", "bet", "bonus", "casino", "cheap", "crypto", "dating", "farm", "free", "jackpot", "loan", "loans",
-    "nude", "payday", "pharmacy", "pills", "poker", "replica", "sex", "slots", "spam", "win",
+    # Adult themes, which also occur in education, medicine, names and news.
+    "adult adults", "sex sexes sexy sexo sexe секс", "nude nudes nudity naked desnuda desnudas nackt", "erotic erotica erotik",
+    "fetish fetishes", "kink kinks kinky", "horny", "busty", "boob boobs", "tit tits titties", "ass asses", "cock cocks",
+    "dick dicks", "cum cums cumming", "pussy pussies", "anal", "orgy orgies", "orgasm orgasms", "milf milfs", "deepthroat",
+    "slut sluts slutty", "whore whores putas", "hooker hookers", "fuck fucks fucked fucker fuckers fucking",
+    "masturbate masturbates masturbated masturbating masturbation", "webcam webcams cam cams", "onlyfans",
+    "stripper strippers striptease stripteases", "dildo dildos", "vibrator vibrators", "swinger swingers", "bondage",
+    "hardcore", "softcore", "uncensored", "dating", "hookup hookups", "flirt flirts flirting",
+    # Gambling.
+    "bet bets betting bettor bettors apuesta apuestas wetten", "casino casinos", "gamble gambles gambled gambler gamblers gambling",
+    "jackpot jackpots", "poker", "slots tragamonedas", "roulette", "blackjack", "baccarat", "bingo", "lottery lotteries lotto",
+    "sportsbook sportsbooks", "bookmaker bookmakers bookie bookies", "wager wagers wagering", "bonus bonuses", "win wins winning",
+    # Quick money.
+    "loan loans", "payday paydays", "crypto cryptos bitcoin bitcoins", "forex",
+    # Medicines, counterfeits and copies.
+    "pharmacy pharmacies farmacia farmacias", "pill pills", "steroid steroids", "xanax", "valium", "tramadol", "oxycontin",
+    "enlargement enlargements", "replica replicas", "counterfeit counterfeits", "knockoff knockoffs", "rolex",
+    "crack cracks cracked", "torrent torrents",
+    # Advertising, tracking and bulk pages.
+    "ad ads advert adverts advertisement advertisements advertising", "adserver adservers", "popup popups", "clickbait",
+    "track tracks tracker trackers tracking", "affiliate affiliates", "spam spams spammer spammers", "farm farms",
+    "cheap cheaper cheapest", "free",
 )
+"""Terms that are common in unwanted pages and in others too, so that one alone is no ground to block."""
+
+_ESCAPED_PERCENT = re.compile("%(?:25)+")
 
 
 @dataclass(frozen=True)
@@ -81,15 +120,16 @@ def vocabulary_weight(
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = ahocorasick.Automaton()
         for term in weights:
-            automaton.add_word(term, term)
+            for form in term.split():
+                automaton.add_word(form, (len(form), term))
         automaton.make_automaton()
 
         def weight(url: str | None) -> int:
-            text = (url or "").lower()
+            text = unquote(_ESCAPED_PERCENT.sub("%", url or "")).lower()
             found = set()
-            for end, term in automaton.iter(text) if weights else ():
-                before, after = text[end - len(term) : end - len(term) + 1], text[end + 1 : end + 2]
-                if not (end >= len(term) and before.isalnum()) and not after.isalnum():
+            for end, (size, term) in automaton.iter(text) if weights else ():
+                before, after = text[end - size : end - size + 1], text[end + 1 : end + 2]
+                if not (end >= size and before.isalnum()) and not after.isalnum():
                     found.add(term)
             return sum(weights[term] for term in found)
 

@@ -153,6 +153,11 @@ def test_url_verdicts(spark):
         "http://cheap-cheap.org/": ("cheap-cheap.org", "/", None, "allow"),
         "http://sussex.org/?u=http://b": ("sussex.org", "/", None, "allow"),
         "http://a.org/XXX": ("a.org", "/XXX", None, "block"),
+        "http://a.org/?q=free%20porn": ("a.org", "/", None, "block"),
+        "http://a.org/?u=b%253Fq%253Dfree%252520p%6Frn": ("a.org", "/", None, "block"),
+        "http://a.org/bets/casinos": ("a.org", "/bets/casinos", None, "block"),
+        "http://a.org/loan/loans": ("a.org", "/loan/loans", None, "allow"),
+        "http://a.org/adult-education?p=100%": ("a.org", "/adult-education", None, "allow"),
         "no scheme": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(url, "mine") for url in rows], "url STRING, verdict STRING")
