@@ -35,7 +35,7 @@ FREQUENT_WORDS = 250_000
 """Words, at most, whose scores are broadcast: some 40 MB. The rest are joined."""
 
 KINDS = 8
-"""Kinds of text, at most, that get word frequencies of their own. The rest share the general ones."""
+"""Kinds of text, the commonest, whose word frequencies are kept in columns. Those of all others are kept in rows."""
 
 GENERAL_SHARE = 0.1
 """Part of a kind's probability that goes by the general word frequencies, for words new to that kind."""
@@ -128,17 +128,31 @@ def _log10_sum(terms: list[Column]) -> Column:
     return top + F.log10(sum((F.pow(F.lit(10.0), term - top) for term in terms), F.lit(0.0)))
 
 
+@dataclass(frozen=True)
+class RowKinds:
+    """The kinds of text beyond the commonest: `gains` has a row for each word and kind that has it.
+
+    All values are logarithms to base 10. `gain` is what a kind adds to the score that a word new to it has. `prior`
+    and `end` are the kind's own and what it adds to the general score of a text's end; `ends` lists them by kind.
+    """
+
+    gains: DataFrame
+    ends: list[tuple[float, float]]
+
+
 @dataclass(frozen=True)
 class Scores:
     """What training found: `words` has a row for each word, `end` the same values for the end of a text.
 
-    The values are known, base and one logarithm to base 10 for each kind of text, whose own are in `priors`.
+    The values are known, base and one logarithm to base 10 for general texts and for each of the commonest
+    kinds, whose own are in `priors`. `others` holds the other kinds, if there are any.
     """
 
     words: DataFrame
     end: dict[str, float]
     priors: list[float]
     train_tokens: int
+    others: RowKinds | None
 
     @property
     def columns(self) -> list[str]:
@@ -152,9 +166,9 @@ def word_scores(documents: DataFrame, training: Column, model: bytes, kind: Colu
     (c + 0.1) / (N + 0.1 (V + 1)). The end of a text is a token too. The first kind of text stands for all.
     """
     kind = F.coalesce(kind.cast("string"), F.lit(""))
-    sizes = documents.where(training).groupBy(kind.alias("kind")).count().orderBy(F.desc("count"), "kind")
-    ends = documents.where(training).count()
-    kinds = sizes.limit(KINDS).collect()
+    sizes = documents.where(training).groupBy(kind.alias("kind")).count().orderBy(F.desc("count"), "kind").collect()
+    ends = sum(row["count"] for row in sizes)
+    kinds = sizes[:KINDS]
     seen_in = [f"seen_{k}" for k in range(1, len(kinds) + 1)]
     numbered = F.coalesce(*(F.when(kind == row["kind"], k) for k, row in enumerate(kinds, 1)), F.lit(0))
     counted = written(
@@ -207,9 +221,58 @@ def word_scores(documents: DataFrame, training: Column, model: bytes, kind: Colu
     for k, row in enumerate(kinds):
         own = (1 - GENERAL_SHARE) * row["count"] / (totals[seen_in[k]] + row["count"])
         end[f"score_{k + 1}"] = math.log10(own + GENERAL_SHARE * 10 ** end["score_0"])
-    others = ends - sum(row["count"] for row in kinds)
-    priors = [math.log10((size + 1) / (ends + len(kinds) + 1)) for size in [others, *(row["count"] for row in kinds)]]
-    return Scores(scored, end, priors, tokens)
+    priors = [math.log10((size + 1) / (ends + len(sizes) + 1)) for size in [0, *(row["count"] for row in sizes)]]
+    others = None
+    if len(sizes) > len(kinds):
+        rest = documents.where(training).where(~kind.isin([row["kind"] for row in kinds]))
+        own_priors = {row["kind"]: (row["count"], prior) for row, prior in zip(sizes, priors[1:], strict=True)}
+        others = _row_kinds(rest, kind, dict(list(own_priors.items())[KINDS:]), scored, end["score_0"])
+    return Scores(scored, end, priors[: len(kinds) + 1], tokens, others)
+
+
+def _row_kinds(
+    documents: DataFrame, kind: Column, kinds: dict[str, tuple[int, float]], scored: DataFrame, end: float
+) -> RowKinds:
+    """Count the words of the documents by kind. `kinds` has each one's texts and prior, `end` is the general score."""
+    counted = written(spoken_words(documents, kind.alias("kind")).groupBy("word", "kind").agg(F.count("*").alias("seen")))
+    words = dict(counted.groupBy("kind").agg(F.sum("seen")).collect())
+    rows = []
+    for name, (texts, prior) in kinds.items():
+        size = texts + words.get(name, 0)
+        own = (1 - GENERAL_SHARE) * texts / size
+        rows.append((name, size, prior, math.log10(own / 10**end + GENERAL_SHARE)))
+    sized = documents.sparkSession.createDataFrame(rows, "kind string, size long, prior double, end double")
+    times_general = F.col("seen") * ((1 - GENERAL_SHARE) / GENERAL_SHARE) / F.col("size") / F.pow(F.lit(10.0), "score_0")
+    gains = counted.join(F.broadcast(sized), "kind").join(scored.select("word", "score_0"), "word").select(
+        "word", "kind", "prior", "end", F.log10(1 + times_general).alias("gain")
+    )
+    return RowKinds(written(gains), [row[2:] for row in rows])
+
+
+def _gains_of_texts(documents: DataFrame, others: RowKinds) -> DataFrame:
+    """doc_id, end and `gained` for each kind that has words of the text.
+
+    10^gained is what these words add to the probability that the kind gives to a text of words new to it,
+    as a multiple of the latter.
+    """
+    uses = spoken_words(documents, "doc_id").groupBy("doc_id", "word").agg(F.count("*").alias("uses"))
+    gains = uses.join(others.gains, "word").groupBy("doc_id", "kind").agg(
+        F.sum(F.col("uses") * F.col("gain")).alias("gain"), F.max("prior").alias("prior"), F.max("end").alias("end")
+    )
+    # log10(10^gain - 1), safe for any gain; null where it is too small to count.
+    added = F.col("gain") + F.log10(1 - F.pow(F.lit(10.0), -F.col("gain")))
+    return gains.select("doc_id", F.struct((F.col("prior") + added).alias("gained"), "end").alias("met"))
+
+
+def _score_in_others(others: RowKinds) -> Column:
+    """The other kinds' part of a text's probability, from its general score, its ends and what its words gain."""
+    texts = F.col("n_ends")
+    new = F.array(*(F.lit(prior) + end * texts for prior, end in others.ends))
+    gained = F.filter(F.transform("met", lambda kind: kind["gained"] + kind["end"] * texts), lambda x: x.isNotNull())
+    terms = F.concat(new, gained)
+    top = F.array_max(terms)
+    total = F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.pow(F.lit(10.0), term - top))
+    return F.col("score_0") + (F.col("n_tokens") - texts) * math.log10(GENERAL_SHARE) + top + F.log10(total)
 
 
 def with_probabilities(documents: DataFrame, training: Column, model: bytes, kind: Column | None = None) -> DataFrame:
@@ -236,10 +299,15 @@ def with_probabilities(documents: DataFrame, training: Column, model: bytes, kin
     ends = documents.select(
         "doc_id", F.lit(1).cast("long").alias("n_tokens"), *(F.lit(found.end[name]).alias(name) for name in found.columns)
     )
-    sums = spoken_sums.unionByName(ends).groupBy("doc_id").agg(
-        *(F.sum(name).alias(name) for name in ["n_tokens", *found.columns])
-    )
+    parts, totals = spoken_sums.unionByName(ends), [F.sum(name).alias(name) for name in ["n_tokens", *found.columns]]
+    if found.others is not None:
+        parts = spoken_sums.unionByName(ends.withColumn("n_ends", F.lit(1)), allowMissingColumns=True)
+        parts = parts.unionByName(_gains_of_texts(documents, found.others), allowMissingColumns=True)
+        totals += [F.sum("n_ends").alias("n_ends"), F.collect_list("met").alias("met")]
+    sums = parts.groupBy("doc_id").agg(*totals)
     of_kinds = [F.col(f"score_{k}") + prior for k, prior in enumerate(found.priors)]
+    if found.others is not None:
+        of_kinds.append(_score_in_others(found.others))
     return sums.select(
         "doc_id", "n_tokens", F.col("known").cast("long").alias("n_known"),
         F.lit(found.train_tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),

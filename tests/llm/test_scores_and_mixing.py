@@ -142,6 +142,24 @@ def test_kinds_of_text_help_to_predict_its_words(spark):
     assert math.isclose(score(None), score(F.lit("same")), rel_tol=0.01)
 
 
+def test_every_kind_of_text_has_its_own_words(spark, monkeypatch):
+    rng = random.Random(9)
+    words = [[f"{word}{kind}" for word in _text(rng, 30).split()] + ["shared"] for kind in "abcdefghijk"]
+    rows = [(i, " ".join(rng.choices(words[i % 11], k=40)), str(i % 11)) for i in range(165)] + [(7, "again", "7"), (900, None, None)]
+    frame = spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING")
+
+    def scores(columns):
+        monkeypatch.setattr(lattice_lm, "KINDS", columns)
+        found = lattice_lm.with_probabilities(frame, F.col("doc_id") < 110, lattice_lm.read_vocabulary(), F.col("lang"))
+        return {row.doc_id: row.score for row in found.collect()}
+
+    in_columns = scores(20)
+    for columns in (8, 1):
+        found = scores(columns)
+        assert found.keys() == in_columns.keys()
+        assert all(math.isclose(found[i], score, rel_tol=1e-9) for i, score in in_columns.items())
+
+
 def test_url_verdicts(spark):
     rows = {
         "https://WWW.Example.com/en/1": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
