@@ -10,7 +10,8 @@ stand, so comparing stretches with the same anchor loses no match.
    by anchor. Each task keeps a family of such arrays whose sizes grow geometrically: a new array is
    scanned against every level for stretches seen before, then added, and levels of like size merge.
 2. A stretch seen before in a smaller document is removed whole. Where one anchor has different
-   stretches, as at both ends of a shared passage, their bytes are compared string by string.
+   stretches, as at both ends of a shared passage, they are compared string by string: each string is
+   a row, and an aggregation finds the smallest document that holds it, however common the anchor is.
 3. The removals are joined back to the documents.
 """
 
@@ -182,61 +183,34 @@ def _pairs(documents: np.ndarray, contexts: np.ndarray, whole: bool) -> pd.DataF
     return pd.DataFrame({"doc_id": documents, "context": contexts.view("int64"), "whole": whole})
 
 
-def _passages(length: int):
-    """The bytes of a document's unsettled stretches."""
+def _strings(length: int):
+    """One row for each string of a document's unsettled stretches: its hash and its place in the stretch."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
-            rows = []
             for doc_id, text, unsettled in zip(frame["doc_id"], frame["text"], frame["unsettled"], strict=True):
                 data = _bytes(text)
-                anchors, first, end = _stretches(data, length)
+                _, first, end = _stretches(data, length)
+                if not len(first):
+                    continue
                 contexts = _contexts(data, first, end, length).view("int64")
                 wanted, firsts = np.unique(contexts, return_index=True)
-                for i in firsts[np.isin(wanted, unsettled)]:
-                    passage = data[first[i] : end[i] + length - 1]
-                    rows.append((int(anchors[i] >> np.uint64(1)), doc_id, int(contexts[i]), passage))
-            yield pd.DataFrame(rows, columns=["anchor", "doc_id", "context", "passage"])
+                own = firsts[np.isin(wanted, unsettled)]
+                counts = end[own] - first[own]
+                places = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                hashes = _hashes(data, length)[np.repeat(first[own], counts) + places]
+                yield pd.DataFrame({
+                    "string": hashes.view("int64"), "doc_id": doc_id, "context": np.repeat(contexts[own], counts),
+                    "place": places.astype("int32"),
+                })
 
     return cut
 
 
-def _compare(length: int):
-    """Find the strings of each passage that a smaller document's passage holds too.
-
-    Each task sees all passages of its anchors. `strings` has a byte for each string, 1 if repeated.
-    """
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [frame for frame in batches if len(frame)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        sizes = rows["passage"].map(len).to_numpy()
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        counts = sizes - length + 1
-        owner = np.repeat(np.arange(len(rows)), counts)
-        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        hashes = _hashes(b"".join(rows["passage"]), length)[starts[owner] + within]
-        documents = rows["doc_id"].to_numpy(dtype="int64")[owner]
-        order = np.lexsort((documents, hashes))
-        leads = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
-        repeated = np.zeros(len(owner), dtype=np.uint8)
-        repeated[order] = documents[order] > documents[order][leads][np.cumsum(leads) - 1]
-        borders = np.cumsum(counts) - counts
-        kept = np.flatnonzero(np.add.reduceat(repeated, borders, dtype=np.int64))
-        strings = [repeated[borders[i] : borders[i] + counts[i]].tobytes() for i in kept]
-        yield pd.DataFrame(
-            {"doc_id": rows["doc_id"][kept], "context": rows["context"][kept], "strings": pd.Series(strings, kept, object)}
-        )
-
-    return compare
-
-
 def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id and `repeats`, its stretches that hold strings of smaller documents, for documents with any.
 
-    Each repeat is the stretch's context and, unless all its strings repeat, a byte of 0 or 1 for each.
+    Each repeat is the stretch's context and, unless all its strings repeat, the places of those that do.
     """
     texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     slots = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -245,13 +219,15 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     found = written(arrays.repartition("slot").mapInPandas(_scan, "doc_id long, context long, whole boolean"))
     unsettled = found.where(~F.col("whole")).groupBy("doc_id").agg(F.collect_set("context").alias("unsettled"))
-    passages = texts.join(unsettled, "doc_id").mapInPandas(
-        _passages(length), "anchor long, doc_id long, context long, passage binary"
-    )
-    partly = passages.repartition("anchor").mapInPandas(
-        _compare(length), "doc_id long, context long, strings binary"
+    strings = written(texts.join(unsettled, "doc_id").mapInPandas(
+        _strings(length), "string long, doc_id long, context long, place int"
+    ))
+    shared = strings.groupBy("string").agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest"))
+    partly = (
+        strings.join(shared.where("smallest < largest"), "string").where("doc_id > smallest")
+        .groupBy("doc_id", "context").agg(F.collect_list("place").alias("strings"))
     )
-    whole = found.where("whole").select("doc_id", "context", F.lit(None).cast("binary").alias("strings"))
+    whole = found.where("whole").select("doc_id", "context", F.lit(None).cast("array<int>").alias("strings"))
     return whole.unionByName(partly).groupBy("doc_id").agg(
         F.collect_list(F.struct("context", "strings")).alias("repeats")
     )
@@ -274,7 +250,7 @@ def _removed(data: bytes, repeats, length: int) -> np.ndarray:
                     edges[a] += 1
                     edges[b + length - 1] -= 1
                 else:
-                    at = a + np.flatnonzero(np.frombuffer(strings, dtype=np.uint8))
+                    at = a + np.unique(np.asarray(strings, dtype=np.int64))
                     edges[at] += 1
                     edges[at + length] -= 1
     return np.cumsum(edges[:-1]) > 0

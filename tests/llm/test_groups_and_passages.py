@@ -113,6 +113,16 @@ def test_repeated_strings(spark, rows, monkeypatch):
     assert all(texts[row[0]] == row[1] for row in untouched)
 
 
+def test_a_common_phrase_is_compared_in_many_tasks(spark):
+    rng = random.Random(12)
+    phrase = "the same phrase of sixty bytes stands in each of these texts"
+    rows = [(i, _text(rng, 8) + phrase + _text(rng, 8), "", "", "") for i in range(300)]
+    repeats = suffix_dedup.repeated_strings(spark.createDataFrame(rows, DOCUMENTS))
+    assert repeats.count() == 299
+    plan = repeats._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInPandas" not in plan and "min(doc_id" in plan
+
+
 def test_suffix_family_in_any_order_and_batch_size():
     rng = np.random.default_rng(3)
     contexts = rng.integers(0, 400, 3000).astype(np.uint64)
