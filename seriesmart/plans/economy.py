@@ -12,6 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seriesmart.functions.documents import document_key
 from seriesmart.functions.numeric import to_number
 from seriesmart.functions.time import DEFAULT_AS_OF, date_text, month_start, today_of
 from seriesmart.operators.change import pct_change_year_ago
@@ -58,16 +59,19 @@ def monthly_inflation(responses: DataFrame, as_of: datetime = DEFAULT_AS_OF, ser
     """Observations of the newest stored response of an economic series, values typed.
 
     Evaluating the result fails when there is no such response or it is not usable (status other
-    than 200, bad JSON or no ``observations``). Values are taken as published and are not
-    transformed.
+    than 200, bad JSON, or ``observations`` missing, null or empty), so a load keeps its old table.
+    Values are taken as published and are not transformed.
     """
     picked = latest_response(responses, "series_observations", series_id, as_of, required=True)
+    elements = F.size(document_key("document", "$.observations", "array<variant>"))
+    reason = F.when(F.col("verdict") != "ok", F.col("verdict")).when(
+        F.coalesce(elements, F.lit(0)) <= 0, F.lit("no observations"))
     failure = F.raise_error(F.concat(
         F.lit("newest series_observations response for " + series_id + " is unusable: "),
-        F.coalesce(F.col("response_id").cast("string"), F.lit("none stored")), F.lit(", "), F.col("verdict"),
+        F.coalesce(F.col("response_id").cast("string"), F.lit("none stored")), F.lit(", "), reason,
     ))
     checked = picked.withColumn(
-        "document", F.when(F.col("verdict") != "ok", failure.cast("variant")).otherwise(F.col("document"))
+        "document", F.when(reason.isNotNull(), failure.cast("variant")).otherwise(F.col("document"))
     )
     decoded = decode_observations(checked.select("response_id", "series_id", "document"))
     return decoded.select("date", "value")

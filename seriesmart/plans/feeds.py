@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart.functions.time import DEFAULT_AS_OF, timestamp_literal, today_of, utc_date
-from seriesmart.sources.responses import latest_usable_responses, validate_responses
+from seriesmart.sinks.routing import read_routed, write_routed
+from seriesmart.sinks.tables import scratch_path
+from seriesmart.sources.responses import (
+    RESPONSE_COLUMNS,
+    latest_usable_responses,
+    read_response_lines,
+    validate_responses,
+)
 from seriesmart.sources.tables import read_table
 
 # Reference SQL of the verdicts, shared by the feed reports.
@@ -42,8 +49,34 @@ def response_validation(responses: DataFrame) -> DataFrame:
     return validate_responses(responses).select("response_id", "source", "series_id", "fetched_at", "status", "verdict")
 
 
+def quarantine_responses(responses: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store the responses with their verdicts, usable ones and rejects apart; returns both as stored.
+
+    Every body is parsed once. Reports decode the usable side.
+    """
+    spark, validated = responses.sparkSession, validate_responses(responses)
+    schema = write_routed(validated, path, F.col("verdict") == "ok")
+    return read_routed(spark, path, schema, usable=True), read_routed(spark, path, schema, usable=False)
+
+
 def response_validation_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    return response_validation(read_table(spark, root, "api_responses"))
+    """Route the stored responses into a new folder and return all verdicts; the rejects stay there."""
+    usable, rejects = quarantine_responses(
+        read_table(spark, root, "api_responses"), f"{scratch_path(spark, 'response_validation')}/responses")
+    columns = ["response_id", "source", "series_id", "fetched_at", "status", "verdict"]
+    return usable.select(*columns).unionByName(rejects.select(*columns))
+
+
+def load_response_files(spark: SparkSession, files: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Load landed envelope files; returns the responses and the broken lines, as stored under ``path``.
+
+    A line that is not one complete envelope never stops the load and gives no response: it goes, with its
+    text and file, to the rejects. Whether a response itself is usable is for the validation to say.
+    """
+    lines = read_response_lines(spark, files)
+    schema = write_routed(lines, path, F.col("broken_line").isNull())
+    loaded = read_routed(spark, path, schema, usable=True).select(*RESPONSE_COLUMNS)
+    return loaded, read_routed(spark, path, schema, usable=False).select("file", "broken_line")
 
 
 RESPONSE_VALIDATION_SQL = f"""

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmart.functions.time import DEFAULT_AS_OF, as_of_utc
 from seriesmart.operators.change import pct_change_year_ago
 from seriesmart.operators.dedup import distinct_rows
 from seriesmart.operators.rollups import count_by_month
 from seriesmart.sinks.schema import ColumnSpec
-from seriesmart.sources.tables import read_table
+from seriesmart.sources.tables import read_table, scan_sql
 
 MONTHLY_INCIDENTS_COLUMNS = [
     ColumnSpec("month", "date", "First day of the month in which incidents were cleared"),
@@ -96,3 +99,41 @@ HEAD_INCIDENTS_SQL = (
     f"SELECT {', '.join(chr(34) + c + chr(34) for c in INCIDENT_COLUMNS)} FROM crimes ORDER BY "
     + ", ".join(f'"{c}" NULLS LAST' for c in INCIDENT_COLUMNS) + " LIMIT 5"
 )
+
+
+DISTRICT_TREND_QUERY = """
+SELECT district, primary_type, last_year, year_before,
+       CASE WHEN year_before > 0 THEN 100 * (CAST(last_year AS DOUBLE) / year_before - 1) END AS change
+FROM (
+  SELECT district, primary_type, count_if(days_ago < 365) AS last_year, count_if(days_ago >= 365) AS year_before
+  FROM (SELECT *, (unix_micros(:as_of) - unix_micros(timestamp)) / 86400000000D AS days_ago FROM (SELECT DISTINCT * FROM crimes))
+  WHERE days_ago >= 0 AND days_ago < 730
+  GROUP BY district, primary_type
+)
+"""
+"""Incidents of the last 365 days and of the 365 before, by district and type, in Spark's SQL."""
+
+
+def sql_district_trend(crimes: DataFrame, as_of: datetime = DEFAULT_AS_OF, query: str = DISTRICT_TREND_QUERY) -> DataFrame:
+    """How incidents changed from one year to the next, or the answer to another question asked in SQL.
+
+    The text may name the table ``crimes`` and the parameter ``:as_of``.
+    """
+    return scan_sql(crimes.sparkSession, query, {"crimes": crimes}, {"as_of": as_of_utc(as_of)})
+
+
+def sql_district_trend_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return sql_district_trend(read_table(spark, root, "crimes"))
+
+
+SQL_DISTRICT_TREND_SQL = """
+WITH c AS (
+  SELECT district, primary_type,
+         COUNT(*) FILTER ("timestamp" > TIMESTAMPTZ '2024-04-18 12:00:00+00') AS last_year,
+         COUNT(*) FILTER ("timestamp" <= TIMESTAMPTZ '2024-04-18 12:00:00+00') AS year_before
+  FROM (SELECT DISTINCT * FROM crimes)
+  WHERE "timestamp" > TIMESTAMPTZ '2023-04-19 12:00:00+00' AND "timestamp" <= TIMESTAMPTZ '2025-04-18 12:00:00+00'
+  GROUP BY 1, 2
+)
+SELECT *, CASE WHEN year_before > 0 THEN 100 * (last_year / year_before - 1) END AS change FROM c
+"""

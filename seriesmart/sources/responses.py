@@ -33,18 +33,33 @@ RESPONSE_SCHEMA = (
 )
 
 
+LINE_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+
+
 def read_responses(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Scan stored responses landed as Parquet or as JSON Lines envelopes (one fetch per line).
 
     JSON envelopes are read with the declared schema, so no inference pass runs and the body stays
-    the raw text it was fetched as; timestamps are ISO-8601 text with an offset.
+    the raw text it was fetched as; timestamps are ISO-8601 text with an offset. This scan fails on a
+    broken line; to set such lines aside, load the files with ``plans.feeds.load_response_files``.
     """
     if file_format == "json":
         reader = spark.read.schema(RESPONSE_SCHEMA).option("mode", "FAILFAST")
-        return reader.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX").json(path)
+        return reader.option("timestampFormat", LINE_TIMESTAMPS).json(path)
     return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
 
 
+def read_response_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of landed JSON envelopes with the ``file`` it is from.
+
+    ``broken_line`` holds the whole text of a line that is not one complete envelope, and is NULL for all
+    others. The columns of a broken line may hold what was read of it before the fault.
+    """
+    reader = spark.read.schema(f"{RESPONSE_SCHEMA}, broken_line STRING").option("timestampFormat", LINE_TIMESTAMPS)
+    lines = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "broken_line").option("lineSep", "\n")
+    return lines.json(path).withColumn("file", F.col("_metadata.file_path"))
+
+
 def with_document(responses: DataFrame) -> DataFrame:
     """Add ``document``, the parsed body (NULL when the body is not one valid JSON value)."""
     return responses.withColumn("document", parse_document("body"))

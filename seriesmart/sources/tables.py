@@ -37,13 +37,18 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
 
 
 def scan_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame], args: dict | None = None) -> DataFrame:
-    """Run a SELECT in Spark's dialect over DataFrames registered under the given view names.
+    """Answer a SELECT in Spark's dialect in which the given names stand for the given DataFrames.
 
-    Parameters are bound with named markers (``:as_of``), never by string formatting.
+    The names hold for this text alone: the session's own tables and views of the same names are
+    neither read nor replaced, and none is left behind. Parameters are bound with named markers
+    (``:as_of``), never by string formatting.
     """
-    for name, frame in tables.items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(sql, args=args or {})
+    text = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    if not tables:
+        return spark.sql(text.format(), args=args or {})
+    frames = {f"table_{number}": frame for number, frame in enumerate(tables.values())}
+    named = ", ".join(f"`{name}` AS (SELECT * FROM {{{key}}})" for name, key in zip(tables, frames, strict=True))
+    return spark.sql(f"WITH {named} SELECT * FROM (\n{text}\n)", args=args or {}, **frames)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmart.plans.chain import DAILY_TRANSACTIONS_COLUMNS
+from seriesmart.plans.chain import BLOCKS_DAILY_TOTALS_SQL, CHAIN_DAILY_COUNTS_SQL, DAILY_TRANSACTIONS_COLUMNS
 from seriesmart.plans.incidents import MONTHLY_INCIDENTS_COLUMNS
+from seriesmart.plans.market import DAILY_FIRST_TICK_ALL_SERIES_SQL
 from seriesmart.sinks.tables import is_folder, path_exists, read_back, scratch_path
 from seriesmart.sources.responses import RESPONSE_SCHEMA
 from seriesmart.sources.tables import table_path
 from seriesmart.streaming.ingest import start_price_history_stream, start_responses_ingest
+from seriesmart.streaming.panel import PANEL_SOURCES, start_daily_panel_streams
 from seriesmart.streaming.rollups import (
     read_stream,
     start_chain_daily_count_stream,
@@ -82,3 +84,24 @@ def price_history_upsert_from_tables(spark: SparkSession, root: str) -> DataFram
     start_price_history_stream(_table_stream(spark, root, "api_responses"), f"{run}/table",
                                f"{run}/checkpoint").awaitTermination()
     return _result(spark, f"{run}/table", PRICE_HISTORY_SCHEMA)
+
+
+PANEL_SCHEMA = "day DATE, total_transactions BIGINT, chain_transactions BIGINT, price DOUBLE, close DOUBLE"
+
+
+def daily_panel_stream_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The panel after the four tables' files have been streamed."""
+    run = scratch_path(spark, "daily_panel_stream")
+    tables = {name: _table_stream(spark, root, name) for name in PANEL_SOURCES}
+    for query in start_daily_panel_streams(tables, f"{run}/table", f"{run}/parts", f"{run}/checkpoint"):
+        query.awaitTermination()
+    return _result(spark, f"{run}/table", PANEL_SCHEMA)
+
+
+DAILY_PANEL_SQL = f"""
+WITH b AS ({BLOCKS_DAILY_TOTALS_SQL}), c AS ({CHAIN_DAILY_COUNTS_SQL}),
+t AS (SELECT day, price FROM ({DAILY_FIRST_TICK_ALL_SERIES_SQL}) WHERE series_id = 'bitcoin/usd')
+SELECT day, total_transactions, transactions AS chain_transactions, price, close
+FROM b FULL JOIN c USING (day) FULL JOIN t USING (day)
+LEFT JOIN (SELECT DISTINCT bar_date AS day, close FROM index_bars WHERE ticker = '^BRD500') USING (day)
+"""

@@ -1,8 +1,13 @@
 """Address activity, daily bars and the audit history on rows made up for the test."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
+from seriesmart.functions.time import utc_date
+from seriesmart.plans import senders as senders_plan
 from seriesmart.plans.activity import address_activity, coin_daily_bars, refresh_audit_history
+from seriesmart.sources import read_table
 
 
 def _at(hour, day=1):
@@ -36,3 +41,24 @@ def test_refresh_audit_history(spark):
     frame = spark.createDataFrame(rows, "job STRING, status STRING, rows_loaded BIGINT, finished_at TIMESTAMP")
     found = sorted((r.job, _utc(r.finished_at).hour, r.previous_rows, r.rows_change) for r in refresh_audit_history(frame).collect())
     assert found == [("a", 1, None, None), ("a", 2, 10, None), ("a", 3, 10, -10), ("a", 4, 0, 4), ("b", 2, None, None)]
+
+
+def test_trailing_senders_stay_within_the_error_of_their_summaries(spark, sf001):
+    txns = read_table(spark, sf001, "chain_txns")
+    rows = txns.select(utc_date("block_timestamp").alias("day"), F.lower("from_address").alias("sender")).distinct().collect()
+    senders = {}
+    for row in rows:
+        senders.setdefault(row.day, set()).add(row.sender)
+    summaries = senders_plan.daily_sender_summaries(txns).cache()
+    got = senders_plan.trailing_senders(summaries).collect()
+    first, last = min(senders), max(senders)
+    assert sorted(r.day for r in got) == [first + timedelta(n) for n in range((last - first).days + 1)]
+    for name, days in senders_plan.TRAILING_SPANS.items():
+        errors = []
+        for row in got:
+            exact = len(set().union(*(senders.get(row.day - timedelta(n), set()) for n in range(days))))
+            errors.append(abs(row[name] - exact) / max(exact, 1))
+        assert max(errors) <= 0.15 and sorted(errors)[int(0.95 * len(errors))] <= 0.05
+    start, end = first + timedelta(100), first + timedelta(222)
+    exact = len(set().union(*(s for day, s in senders.items() if start <= day <= end)))
+    assert abs(senders_plan.senders_between(summaries, start, end).first().senders / exact - 1) < 0.05

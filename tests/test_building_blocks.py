@@ -102,3 +102,15 @@ def test_command_line_report_writes_the_report(spark, sf001, scratch):
     assert done.returncode == 0, done.stderr[-2000:]
     expected = chain.daily_transactions(read_table(spark, sf001, "blocks"), utc(2025, 1, 10))
     assert_same_rows(spark.read.parquet(out).collect(), expected.collect())
+
+
+def test_scan_sql_leaves_the_sessions_views_alone(spark):
+    spark.range(3).toDF("n").createOrReplaceTempView("numbers")
+    before = sorted(t.name for t in spark.catalog.listTables())
+    own = spark.range(5).toDF("n")
+    text = "WITH doubled AS (SELECT n * 2 AS n FROM numbers) SELECT n, '{x}' AS brace FROM doubled WHERE n > :least -- all"
+    answer = scan_sql(spark, text, {"numbers": own}, {"least": 3})
+    assert sorted(tuple(r) for r in answer.collect()) == [(4, "{x}"), (6, "{x}"), (8, "{x}")]
+    assert sorted(t.name for t in spark.catalog.listTables()) == before
+    assert spark.table("numbers").count() == 3
+    spark.catalog.dropTempView("numbers")

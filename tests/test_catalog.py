@@ -17,6 +17,10 @@ def database(spark, scratch):
     return name
 
 
+def names_in(spark, database):
+    return [t.name for t in spark.catalog.listTables(database) if not t.isTemporary]
+
+
 def test_refresh_reports_what_each_table_holds(spark, sf001):
     rows = {r.job: r for r in catalog_refresh_from_tables(spark, sf001).collect()}
     assert list(rows) == list(REFRESH_ORDER)
@@ -32,7 +36,7 @@ def test_tables_keep_types_descriptions_and_partitions(spark, sf001, database):
     register_tables(spark, sf001, database, ["crimes", "blocks", "api_responses"])
     for _ in range(2):  # the second refresh replaces tables that exist
         catalog_refresh(spark, database, database)
-    assert sorted(t.name for t in spark.catalog.listTables(database)) == sorted(
+    assert sorted(names_in(spark, database)) == sorted(
         [*REFRESH_ORDER, "crimes", "blocks", "api_responses"])
     for name in REFRESH_ORDER:
         columns = {c.name: c for c in spark.catalog.listColumns(f"{database}.{name}")}
@@ -57,12 +61,12 @@ def test_a_load_that_fails_while_writing_keeps_the_old_rows(spark, database):
         replace_catalog_table(spark.sql("SELECT raise_error('broken') AS n"), database, "numbers", columns)
     assert replace_catalog_table(spark.range(0).toDF("n"), database, "numbers", columns, allow_empty=False) == 0
     assert spark.table(f"{database}.numbers").count() == 3
-    assert [t.name for t in spark.catalog.listTables(database)] == ["numbers"]
+    assert names_in(spark, database) == ["numbers"]
 
 
 def test_a_replaced_managed_table_is_kept_under_another_name(spark, database):
     spark.sql(f"CREATE TABLE {database}.numbers USING parquet AS SELECT 7 AS n")
     replace_catalog_table(spark.range(2).toDF("n"), database, "numbers")
     assert spark.table(f"{database}.numbers").count() == 2
-    kept = [t.name for t in spark.catalog.listTables(database) if t.name != "numbers"]
+    kept = [name for name in names_in(spark, database) if name != "numbers"]
     assert len(kept) == 1 and spark.table(f"{database}.{kept[0]}").first().n == 7

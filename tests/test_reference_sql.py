@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.helpers import assert_same_rows, data_root, duck_for
-from seriesmart.plans import chain, economy, feeds, incidents, market, panels, upserts
+from seriesmart.plans import as_published, chain, economy, feeds, incidents, market, panels, upserts, versions
 from seriesmart.streaming import reports as streams
 
 CASES = [
@@ -53,6 +53,10 @@ CASES = [
     (panels.index_bars_trailing_year_from_tables, panels.INDEX_BARS_TRAILING_YEAR_SQL),
     (panels.dashboard_feed_from_tables, panels.DASHBOARD_FEED_SQL),
     (upserts.share_history_upsert_from_tables, market.SHARE_HISTORY_SQL),
+    (incidents.sql_district_trend_from_tables, incidents.SQL_DISTRICT_TREND_SQL),
+    (as_published.yoy_as_published_from_tables, as_published.YOY_AS_PUBLISHED_SQL),
+    (versions.report_versions_from_tables, versions.REPORT_VERSIONS_SQL),
+    (streams.daily_panel_stream_from_tables, streams.DAILY_PANEL_SQL),
     (streams.daily_transactions_stream_from_tables, chain.DAILY_TRANSACTIONS_SQL),
     (streams.chain_daily_count_stream_from_tables, chain.CHAIN_DAILY_COUNTS_SQL),
     (streams.incidents_monthly_stream_from_tables, incidents.MONTHLY_INCIDENTS_SQL),

@@ -1,9 +1,11 @@
 """Streams equal the batch reports however the files are split, including after a restart."""
 
+import os
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, duck_for
 from seriesmart.plans import chain, feeds, incidents, market
 from seriesmart.sources.tables import read_table
 from seriesmart.streaming import (
@@ -17,7 +19,9 @@ from seriesmart.streaming import (
     start_price_history_stream,
     start_responses_ingest,
 )
-from seriesmart.streaming.ingest import read_ingested
+from seriesmart.streaming.ingest import read_ingested, start_audited_blocks_stream
+from seriesmart.streaming.panel import PANEL_SOURCES, start_daily_panel_streams
+from seriesmart.streaming.reports import DAILY_PANEL_SQL
 
 
 def land_in_chunks(table, order_col, folder, chunks):
@@ -150,3 +154,44 @@ def test_stream_reports_over_an_empty_table(spark, sf001, scratch):
                    reports.incidents_monthly_stream_from_tables, reports.daily_first_tick_stream_from_tables,
                    reports.responses_ingest_stream_from_tables, reports.price_history_upsert_from_tables]:
         assert report(spark, root).count() == 0
+
+
+def test_daily_panel_takes_any_order_and_restarts(spark, sf001, scratch):
+    """Newest rows land first, in two runs; the months of the second run are put together with the first's."""
+    order = {"blocks": "timestamp", "chain_txns": "block_timestamp", "price_ticks": "ts", "index_bars": "bar_date"}
+    halves = {}
+    for name, column in order.items():
+        table = read_table(spark, sf001, name)
+        halves[name] = table.withColumn("half", F.ntile(2).over(Window.orderBy(F.col(column).desc(), *table.columns)))
+    for half in (1, 2):
+        for name in PANEL_SOURCES:
+            halves[name].where(F.col("half") == half).drop("half").coalesce(2).write.mode("append").parquet(f"{scratch}/{name}")
+        tables = {name: read_stream(spark, f"{scratch}/{name}", max_files_per_trigger=1) for name in PANEL_SOURCES}
+        for query in start_daily_panel_streams(tables, f"{scratch}/panel", f"{scratch}/parts", f"{scratch}/checkpoint"):
+            query.awaitTermination()
+    panel = spark.read.parquet(f"{scratch}/panel").select("day", "total_transactions", "chain_transactions", "price", "close")
+    assert_same_rows(panel.collect(), duck_for(sf001).execute(DAILY_PANEL_SQL).fetchall())
+
+
+def test_a_replayed_delivery_is_neither_loaded_nor_audited_twice(spark, sf001, scratch):
+    """Streams three deliveries, forgets that the last was finished, and streams again."""
+    blocks = read_table(spark, sf001, "blocks").limit(300)
+    third = F.ntile(3).over(Window.orderBy("loaded_at", "block_hash"))
+    parts = blocks.withColumn("part", third)
+    for part in (1, 2, 3):
+        delivery = parts.where(F.col("part") == part).drop("part")
+        again = delivery.limit(7) if part == 1 else parts.where("part = 1").drop("part").limit(4)
+        delivery.unionByName(again).coalesce(1).write.mode("append").parquet(f"{scratch}/landed")
+
+    def run():
+        deliveries = read_stream(spark, f"{scratch}/landed", max_files_per_trigger=1, schema=blocks.schema)
+        start_audited_blocks_stream(deliveries, f"{scratch}/clean", f"{scratch}/audit", f"{scratch}/checkpoint").awaitTermination()
+        return [tuple(r) for r in read_ingested(spark, f"{scratch}/audit").orderBy("delivery", "rows_read", "rows_new").collect()]
+
+    first = run()
+    os.remove(f"{scratch}/checkpoint/commits/2")
+    os.remove(f"{scratch}/checkpoint/commits/.2.crc")
+    assert run() == first and len(first) == 3
+    clean = read_ingested(spark, f"{scratch}/clean")
+    assert clean.count() == clean.select("block_hash").distinct().count() == chain.blocks_dedup(blocks).count()
+    assert sum(r[1] for r in first) == blocks.count() + 15 and sum(r[2] for r in first) == clean.count()
