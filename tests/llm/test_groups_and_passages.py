@@ -117,10 +117,12 @@ def test_a_common_phrase_is_compared_in_many_tasks(spark):
     rng = random.Random(12)
     phrase = "the same phrase of sixty bytes stands in each of these texts"
     rows = [(i, _text(rng, 8) + phrase + _text(rng, 8), "", "", "") for i in range(300)]
-    repeats = suffix_dedup.repeated_strings(spark.createDataFrame(rows, DOCUMENTS))
-    assert repeats.count() == 299
-    plan = repeats._jdf.queryExecution().optimizedPlan().toString()
-    assert "MapInPandas" not in plan and "min(doc_id" in plan
+    documents = spark.createDataFrame(rows, DOCUMENTS).repartition(3)
+    repeats = suffix_dedup.repeated_strings(documents)
+    assert repeats.count() == 299 and all(row.strings for row in repeats.collect())
+    marked = _repeats([row[:2] for row in rows], 50)
+    removed = {row.doc_id: row.n_removed for row in suffix_dedup.removal_summary(documents).collect()}
+    assert removed == {doc_id: sum(mark) for doc_id, (_, mark) in marked.items()}
 
 
 def test_suffix_family_in_any_order_and_batch_size():
@@ -131,7 +133,7 @@ def test_suffix_family_in_any_order_and_batch_size():
     family, found, start = suffix_dedup.SuffixFamily(), set(), 0
     while start < len(contexts):
         part = slice(start, start := start + int(rng.integers(1, 200)))
-        found |= set(zip(*(x.tolist() for x in family.add(contexts[part], contexts[part], documents[part])), strict=True))
+        found |= set(zip(*(x.tolist() for x in family.add(contexts[part], documents[part])), strict=True))
         assert len(family.levels) <= 12
     assert found == {(d, c) for d, c in zip(documents.tolist(), contexts.tolist(), strict=True) if d > smallest[c]}
 
