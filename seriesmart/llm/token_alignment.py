@@ -16,6 +16,7 @@ anew, so it gets the very tokens of the whole text.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,11 +26,12 @@ import numpy as np
 import pandas as pd
 import regex
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from seriesmart.llm.storage import written
+from seriesmart.llm.token_counts import PATTERN
 from seriesmart.sources import read_table
 
 RANGE = 1 << 17
@@ -38,10 +40,14 @@ RANGE = 1 << 17
 FAN_IN = 16
 """Fragments that a task joins at a time."""
 
+NOTHING = (b"", b"", b"")
+"""The packed fragment of a document without tokens."""
+
 _FRESH_START = regex.compile(r"(?<=\S)(?= \p{L})")
 """A space and a letter after a visible character: both tokenizers start anew here."""
 
-FRAGMENTS = "row long, doc_id long, part long, parts long, valid boolean, first binary, second binary, borders binary"
+FRAGMENTS = "row long, doc_id long, part long, parts long, valid boolean, first binary, second binary, ends binary"
+"""`first` and `second` hold the tokens of either tokenizer, `ends` a bit for each of them all: whether a group ends there."""
 
 
 class TokenizerPair(NamedTuple):
@@ -63,60 +69,84 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(value): value for value in visible} | {chr(256 + n): value for n, value in enumerate(hidden)}
 
 
+def merge_ranks(byte_level: str) -> dict[bytes, int]:
+    """The tokens of a byte-level tokenizer file that merging can make, with their ids, which have to rise with each merge."""
+    model, alphabet = json.loads(byte_level)["model"], byte_alphabet()
+    merges = ["".join(merge if isinstance(merge, list) else merge.split(" ")) for merge in model["merges"]]
+    ids = [model["vocab"][token] for token in merges]
+    if any(a >= b for a, b in zip(ids, ids[1:])):
+        raise ValueError("the ids of merged tokens must follow the order of the merges")
+    return {bytes(alphabet[c] for c in token): model["vocab"][token] for token in [*alphabet, *merges]}
+
+
+class Fragment(NamedTuple):
+    """Tokens of a range by either tokenizer, and for each whether a group ends with it."""
+
+    first: np.ndarray
+    second: np.ndarray
+    first_ends: np.ndarray
+    second_ends: np.ndarray
+
+    def packed(self) -> tuple[bytes, bytes, bytes]:
+        ends = np.packbits(np.concatenate([self.first_ends, self.second_ends]))
+        return self.first.astype("<u2").tobytes(), self.second.astype("<u2").tobytes(), ends.tobytes()
+
+    def links(self) -> np.ndarray:
+        """The last tokens of every group in order, each pair as one number: first id * 2^16 + second id."""
+        return (self.first[self.first_ends].astype(np.int64) << 16) | self.second[self.second_ends]
+
+
+def unpacked(first: bytes, second: bytes, ends: bytes) -> Fragment:
+    a, b = np.frombuffer(first, "<u2"), np.frombuffer(second, "<u2")
+    marks = np.unpackbits(np.frombuffer(ends, np.uint8), count=len(a) + len(b)).astype(bool)
+    return Fragment(a, b, marks[: len(a)], marks[len(a) :])
+
+
+def join_fragments(fragments: list[Fragment]) -> Fragment:
+    """The fragment of neighbouring ranges.
+
+    What follows the last end in one and precedes the first in the next becomes a group by itself.
+    """
+    return Fragment(*(np.concatenate(column) for column in zip(*fragments, strict=True)))
+
+
 class Aligner:
     """Encodes texts with both tokenizers and finds where their tokens end together."""
 
     def __init__(self, pair: TokenizerPair):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._first = Tokenizer.from_str(pair.byte_level)
-        self._first.encode_special_tokens = True
+        ranks = merge_ranks(pair.byte_level)
+        self._first = tiktoken.Encoding("byte level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._second = sentencepiece.SentencePieceProcessor(model_proto=pair.pieces)
-        alphabet, vocabulary = byte_alphabet(), self._first.get_vocab()
-        self.first_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, number in vocabulary.items():
-            self.first_bytes[number] = bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else token.encode()
-        ids = range(self._second.get_piece_size())
-        self.second_bytes = [
-            bytes([int(self._second.id_to_piece(i)[3:-1], 16)]) if self._second.is_byte(i)
-            else self._second.id_to_piece(i).replace("▁", " ").encode() for i in ids
-        ]
-        self._first_lengths = np.array([len(token) for token in self.first_bytes])
-        self._second_lengths = np.array([len(token) for token in self.second_bytes])
-
-    def fragments(self, texts: list[str], starts: list[int], sizes: list[int]) -> Iterator[tuple]:
-        """Whether both spell each text, and the fragment of the `sizes` bytes from `starts` on.
+        self._first_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, number in ranks.items():
+            self._first_bytes[number] = token
+        pieces = [(i, self._second.id_to_piece(i)) for i in range(self._second.get_piece_size())]
+        self._second_bytes = [
+            bytes([int(text[3:-1], 16)]) if self._second.is_byte(i) else text.replace("▁", " ").encode() for i, text in pieces]
+        if max(len(self._first_bytes), len(self._second_bytes)) > 1 << 16:
+            raise ValueError("vocabularies may have 65,536 tokens at most")
+        self._first_lengths = np.array([len(token) for token in self._first_bytes])
+        self._second_lengths = np.array([len(token) for token in self._second_bytes])
+
+    def fragment(self, text: str, start: int, size: int) -> Fragment | None:
+        """The fragment of `size` bytes from `start` on; None if either tokenizer does not spell the text.
 
         Texts begin with a space, which the second tokenizer adds by itself.
         """
-        firsts = self._first.encode_batch(texts, add_special_tokens=False)
-        seconds = self._second.encode([text[1:] for text in texts], num_threads=1)
-        for text, start, size, first, second in zip(texts, starts, sizes, firsts, seconds, strict=True):
-            data, first = text.encode(), first.ids
-            valid = (b"".join(map(self.first_bytes.__getitem__, first)) == data
-                     and b"".join(map(self.second_bytes.__getitem__, second)) == data)
-            if not valid:
-                yield False, b"", b"", b""
-                continue
-            first, second = np.array(first, dtype=np.int64), np.array(second, dtype=np.int64)
-            first_ends, second_ends = np.cumsum(self._first_lengths[first]), np.cumsum(self._second_lengths[second])
-            keep_first = slice(*np.searchsorted(first_ends, [start, start + size], side="right"))
-            keep_second = slice(*np.searchsorted(second_ends, [start, start + size], side="right"))
-            _, a, b = np.intersect1d(first_ends[keep_first], second_ends[keep_second], assume_unique=True, return_indices=True)
-            yield (True, first[keep_first].astype("<u4").tobytes(), second[keep_second].astype("<u4").tobytes(),
-                   np.stack([a + 1, b + 1], axis=1).astype("<u4").tobytes())
-
-
-def join_fragments(fragments: list[tuple[bytes, bytes, bytes]]) -> tuple[bytes, bytes, bytes]:
-    """The fragment of neighbouring ranges: tokens of both kinds, and how many of each precede every border.
-
-    What stands between the last border of one and the first of the next becomes a group by itself.
-    """
-    before, borders = np.zeros(2, dtype=np.int64), []
-    for first, second, own in fragments:
-        borders.append(np.frombuffer(own, "<u4").reshape(-1, 2) + before)
-        before = before + [len(first) // 4, len(second) // 4]
-    return (b"".join(f[0] for f in fragments), b"".join(f[1] for f in fragments),
-            np.concatenate(borders).astype("<u4").tobytes())
+        data, first, second = text.encode(), self._first.encode_ordinary(text), self._second.encode(text[1:])
+        if (b"".join(map(self._first_bytes.__getitem__, first)) != data
+                or b"".join(map(self._second_bytes.__getitem__, second)) != data):
+            return None
+        first, second = np.array(first, dtype=np.uint16), np.array(second, dtype=np.uint16)
+        at = np.cumsum(self._first_lengths[first]), np.cumsum(self._second_lengths[second])
+        marks = np.zeros(len(data) + 1, dtype=np.int8)
+        marks[at[0]] = 1
+        marks[at[1]] += 1
+        ends = [marks[own] == 2 for own in at]
+        if start == 0 and size == len(data):
+            return Fragment(first, second, *ends)
+        a, b = (slice(*np.searchsorted(own, [start, start + size], side="right")) for own in at)
+        return Fragment(first[a], second[b], ends[0][a], ends[1][b])
 
 
 @lru_cache(maxsize=1)
@@ -163,12 +193,13 @@ def _ranges(size: int):
 def _fragments(pair: TokenizerPair):
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = _aligner(pair)
-        for whole in batches:
-            for at in range(0, len(whole), 256):
-                frame = whole.iloc[at : at + 256]
-                found = list(own.fragments(list(frame["text"]), list(frame["start"]), list(frame["size"])))
-                made = frame[["row", "doc_id", "part", "parts"]].reset_index(drop=True)
-                yield made.join(pd.DataFrame(found, columns=["valid", "first", "second", "borders"]))
+        for frame in batches:
+            found = []
+            for text, start, size in zip(frame["text"], frame["start"], frame["size"], strict=True):
+                fragment = own.fragment(text, start, size)
+                found.append((fragment is not None, *(NOTHING if fragment is None else fragment.packed())))
+            made = frame[["row", "doc_id", "part", "parts"]].reset_index(drop=True)
+            yield made.join(pd.DataFrame(found, columns=["valid", "first", "second", "ends"]))
 
     return align
 
@@ -176,11 +207,12 @@ def _fragments(pair: TokenizerPair):
 def _join(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
     """Join the fragments of up to FAN_IN neighbouring ranges."""
     frame = frame.sort_values("part")
-    valid = bool(frame["valid"].all())
-    joined = join_fragments(list(zip(frame["first"], frame["second"], frame["borders"]))) if valid else (b"", b"", b"")
+    valid, packed = bool(frame["valid"].all()), NOTHING
+    if valid:
+        packed = join_fragments([unpacked(*row) for row in zip(frame["first"], frame["second"], frame["ends"])]).packed()
     parts = -(-int(frame["parts"].iloc[0]) // FAN_IN)
-    return pd.DataFrame([(key[0], frame["doc_id"].iloc[0], key[1], parts, valid, *joined)], columns=[
-        "row", "doc_id", "part", "parts", "valid", "first", "second", "borders"])
+    return pd.DataFrame([(key[0], frame["doc_id"].iloc[0], key[1], parts, valid, *packed)], columns=[
+        "row", "doc_id", "part", "parts", "valid", "first", "second", "ends"])
 
 
 def aligned(documents: DataFrame, pair: TokenizerPair, range_size: int = RANGE) -> DataFrame:
@@ -206,22 +238,15 @@ def aligned(documents: DataFrame, pair: TokenizerPair, range_size: int = RANGE)
     none = F.lit(b"")
     empty = rows.where(~F.coalesce(spelled, F.lit(False))).select(
         "row", "doc_id", F.lit(0).cast("long").alias("part"), F.lit(1).cast("long").alias("parts"), F.lit(False).alias("valid"),
-        none.alias("first"), none.alias("second"), none.alias("borders"))
-    return short.unionByName(long).unionByName(empty).select("doc_id", "first", "second", "borders")
-
-
-def _linked(first: bytes, second: bytes, borders: bytes) -> np.ndarray:
-    """The linked pairs of a fragment in order, each as one number: first id * 2^32 + second id."""
-    at = np.frombuffer(borders, "<u4").reshape(-1, 2).astype(np.int64) - 1
-    a, b = np.frombuffer(first, "<u4")[at[:, 0]], np.frombuffer(second, "<u4")[at[:, 1]]
-    return (a.astype(np.int64) << 32) | b
+        none.alias("first"), none.alias("second"), none.alias("ends"))
+    return short.unionByName(long).unionByName(empty).select("doc_id", "first", "second", "ends")
 
 
 def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Count a task's links; it keeps one number for each different pair."""
     pairs, counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     for frame in batches:
-        own = [_linked(*row) for row in zip(frame["first"], frame["second"], frame["borders"])]
+        own = [unpacked(*row).links() for row in zip(frame["first"], frame["second"], frame["ends"])]
         new, numbers = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *own]), return_counts=True)
         merged, places = np.unique(np.concatenate([pairs, new]), return_inverse=True)
         pairs, counts = merged, np.bincount(places, np.concatenate([counts, numbers]), len(merged)).astype(np.int64)
@@ -234,24 +259,23 @@ def link_counts(fragments: DataFrame) -> DataFrame:
     Linked tokens end together, so one spells the end of the other. There are no more such pairs than the
     tokens of both vocabularies have ends, some hundred thousand, however large the corpus is.
     """
-    partial = fragments.select("first", "second", "borders").mapInPandas(_count_pairs, "pair long, count long")
+    partial = fragments.select("first", "second", "ends").mapInPandas(_count_pairs, "pair long, count long")
     return partial.groupBy("pair").agg(F.sum("count").alias("count"))
 
 
-def groups_text(first: np.ndarray, second: np.ndarray, borders: np.ndarray) -> str:
-    """Groups as text: `a1,a2|b1;a3|b2,b3` with the ids of both tokenizers in order."""
-    first_group = np.searchsorted(borders[:, 0], np.arange(len(first)), side="right")
-    second_group = np.searchsorted(borders[:, 1], np.arange(len(second)), side="right")
-    ids, signs = np.empty(len(first) + len(second), dtype=np.int64), np.full(len(first) + len(second), ",", dtype=object)
-    earlier_second = np.concatenate([[0], borders[:, 1]])[first_group]
-    later_first = borders[:, 0][second_group]
-    ids[np.arange(len(first)) + earlier_second], ids[np.arange(len(second)) + later_first] = first, second
-    signs[borders[:, 0] - 1 + np.concatenate([[0], borders[:-1, 1]])] = "|"
-    signs[borders.sum(axis=1) - 1] = ";"
-    signs[-1] = ""
-    parts = np.empty(2 * len(ids), dtype=object)
-    parts[::2], parts[1::2] = list(map(str, ids.tolist())), signs
-    return "".join(parts.tolist())
+def groups_text(fragment: Fragment, names: np.ndarray) -> str:
+    """Groups as text: `a1,a2|b1;a3|b2,b3` with the ids of both tokenizers in order. `names` has every id as text."""
+    first, second, first_ends, second_ends = fragment
+    borders = np.flatnonzero(first_ends) + 1, np.flatnonzero(second_ends) + 1
+    # A token is preceded by its own kind and by the other's tokens of earlier groups, or of its own too.
+    first_group = np.cumsum(first_ends) - first_ends
+    second_group = np.cumsum(second_ends) - second_ends
+    first_at = np.arange(len(first)) + np.concatenate([[0], borders[1]])[first_group]
+    second_at = np.arange(len(second)) + borders[0][second_group]
+    parts = np.full(2 * (len(first) + len(second)), ",", dtype=object)
+    parts[2 * first_at], parts[2 * second_at] = names[first], names[second]
+    parts[2 * first_at[first_ends] + 1], parts[2 * second_at[second_ends] + 1] = "|", ";"
+    return "".join(parts[:-1].tolist())
 
 
 ALIGNMENT = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -266,27 +290,27 @@ def alignment_summary(documents: DataFrame, pair: TokenizerPair, range_size: int
     fragments = written(aligned(documents, pair, range_size))
     counted = link_counts(fragments).toPandas().sort_values("pair")
     pairs, counts = counted["pair"].to_numpy(dtype=np.int64), counted["count"].to_numpy(dtype=np.int64)
-    second = pairs & 0xFFFFFFFF
+    second = pairs & 0xFFFF
     highest = np.zeros(int(second.max(initial=0)) + 1, dtype=np.int64)
     np.maximum.at(highest, second, counts)
     shared = documents.sparkSession.sparkContext.broadcast((pairs, counts, counts == highest[second]))
 
     @F.pandas_udf(ALIGNMENT)
-    def summary(firsts: pd.Series, seconds: pd.Series, borders: pd.Series) -> pd.DataFrame:
+    def summary(firsts: pd.Series, seconds: pd.Series, ends: pd.Series) -> pd.DataFrame:
         pairs, counts, best = shared.value
-        rows = []
-        for row in zip(firsts, seconds, borders, strict=True):
+        rows, names = [], np.array([str(number) for number in range(1 << 16)], dtype=object)
+        for row in zip(firsts, seconds, ends, strict=True):
             if not row[0]:
                 rows.append((0, 0, 0, 0, 0, 0, ""))
                 continue
-            at = np.searchsorted(pairs, _linked(*row))
-            first, second, own = (np.frombuffer(column, "<u4").astype(np.int64) for column in row)
-            own = own.reshape(-1, 2)
-            digest = hashlib.sha256(groups_text(first, second, own).encode()).hexdigest()
-            rows.append((len(first), len(second), len(own), len(at), int(best[at].sum()), int(counts[at].sum()), digest))
+            fragment = unpacked(*row)
+            at = np.searchsorted(pairs, fragment.links())
+            digest = hashlib.sha256(groups_text(fragment, names).encode()).hexdigest()
+            rows.append((len(fragment.first), len(fragment.second), len(at), len(at), int(best[at].sum()),
+                         int(counts[at].sum()), digest))
         return pd.DataFrame(rows, columns=[field.split()[0] for field in ALIGNMENT.split(", ")])
 
-    return fragments.select("doc_id", summary("first", "second", "borders").alias("_")).select("doc_id", "_.*")
+    return fragments.select("doc_id", summary("first", "second", "ends").alias("_")).select("doc_id", "_.*")
 
 
 def alignment_from_tables(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

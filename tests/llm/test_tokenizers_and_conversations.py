@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -115,11 +116,11 @@ def test_alignment_equals_one_made_by_hand(spark, pieces, size):
 def test_cut_ranges_join_in_any_grouping():
     own = token_alignment.Aligner(token_alignment.read_tokenizers(BYTE_LEVEL, PIECES))
     text = " Unbelievable transformations happened yesterday"
-    whole = next(own.fragments([text], [0], [len(text)]))[1:]
+    whole = own.fragment(text, 0, len(text))
     cuts = [0, 4, 9, 17, 30, len(text)]
-    parts = [next(own.fragments([text], [a], [b - a]))[1:] for a, b in zip(cuts, cuts[1:])]
+    parts = [own.fragment(text, a, b - a) for a, b in zip(cuts, cuts[1:])]
     left = join_fragments([join_fragments(parts[:2]), join_fragments(parts[2:])])
-    assert whole == join_fragments(parts) == left
+    assert whole.packed() == join_fragments(parts).packed() == left.packed()
 
 
 def test_alignment_of_an_empty_table(spark):
@@ -188,8 +189,9 @@ def test_repairs_are_the_cheapest(spark):
 
 
 def test_groups_as_text():
-    import numpy as np
-    assert groups_text(np.array([1, 2, 3]), np.array([7, 8, 9]), np.array([[2, 1], [3, 3]])) == "1,2|7;3|8,9"
+    fragment = token_alignment.Fragment(*map(np.array, ([1, 2, 3], [7, 8, 9], [False, True, True], [True, False, True])))
+    assert groups_text(fragment, np.array(list("0123456789"), dtype=object)) == "1,2|7;3|8,9"
+    assert token_alignment.unpacked(*fragment.packed()).links().tolist() == [2 * 65536 + 7, 3 * 65536 + 9]
 
 
 def test_documents_of_the_odd_tables_keep_their_ids(spark, pieces):
