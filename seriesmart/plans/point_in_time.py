@@ -62,29 +62,36 @@ def point_in_time_panel_from_tables(spark: SparkSession, root: str) -> DataFrame
     return point_in_time_panel(*tables)
 
 
-def chain_value_usd_daily(chain_txns: DataFrame, ticks: DataFrame, series_id: str = "ethereum/usd") -> DataFrame:
-    """Coins and dollars moved on the second chain each day, at the latest tick before each transaction.
+def priced_transactions(chain_txns: DataFrame, ticks: DataFrame, series_id: str = "ethereum/usd") -> DataFrame:
+    """Every transaction that did not fail once, with the latest tick's price before it (NULL without any).
 
-    Transactions meet the ticks of their own hour; each hour opens with the last price of the hours before
+    Returns ``tx_hash, from_address, to_address, ts, value, price``. Transactions meet the ticks of their own hour; each hour opens with the last price of the hours before
     it. So no task holds more than an hour, and only one row an hour is put in order as a whole.
     """
     hour = F.floor(F.unix_micros("ts") / 3_600_000_000)
-    sent = chain_txns.select("tx_hash", "receipt_status", "value", F.col("block_timestamp").alias("ts")).where(
+    sent = chain_txns.select(
+        "tx_hash", "receipt_status", "value", "from_address", "to_address", F.col("block_timestamp").alias("ts")).where(
         "receipt_status IS NULL OR receipt_status <> 0").dropDuplicates(["tx_hash"])
     sent = sent.select(hour.alias("hour"), "ts", F.lit(2).alias("turn"), F.lit(0).cast("long").alias("tick_id"),
-                       F.lit(None).cast("double").alias("price"), "value")
-    no_value = F.lit(None).cast("double").alias("value")
+                       F.lit(None).cast("double").alias("price"), "value", F.struct("tx_hash", "from_address", "to_address").alias("txn"))
+    no_value = [F.lit(None).cast("double").alias("value"), F.lit(None).cast(sent.schema["txn"].dataType).alias("txn")]
     quoted = ticks.where((F.col("series_id") == series_id) & F.col("price").isNotNull()).select(
-        hour.alias("hour"), "ts", F.lit(1).alias("turn"), "tick_id", "price", no_value)
+        hour.alias("hour"), "ts", F.lit(1).alias("turn"), "tick_id", "price", *no_value)
     closing = quoted.groupBy("hour").agg(F.max_by("price", F.struct("ts", "tick_id")).alias("price"))
     hours = sent.select("hour", F.lit(None).cast("double").alias("price")).distinct().unionByName(closing)
     before = Window.orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
     opening = hours.withColumn("price", F.last("price", ignorenulls=True).over(before)).distinct().select(
         "hour", F.timestamp_seconds(F.col("hour") * 3600).alias("ts"), F.lit(0).alias("turn"),
-        F.lit(0).cast("long").alias("tick_id"), "price", no_value)
+        F.lit(0).cast("long").alias("tick_id"), "price", *no_value)
     in_order = Window.partitionBy("hour").orderBy("ts", "turn", "tick_id").rowsBetween(Window.unboundedPreceding, 0)
     priced = sent.unionByName(quoted).unionByName(opening).withColumn(
         "price", F.last("price", ignorenulls=True).over(in_order)).where("turn = 2")
+    return priced.select("txn.*", "ts", "value", "price")
+
+
+def chain_value_usd_daily(chain_txns: DataFrame, ticks: DataFrame, series_id: str = "ethereum/usd") -> DataFrame:
+    """Coins and dollars moved on the second chain each day, at the latest tick before each transaction."""
+    priced = priced_transactions(chain_txns, ticks, series_id)
     return priced.groupBy(utc_date("ts").alias("day")).agg(
         F.count("*").alias("transactions"), F.sum("value").alias("value"),
         F.sum(F.col("value") * F.col("price")).alias("value_usd"), F.count_if(F.col("price").isNull()).alias("unpriced"),
