@@ -40,6 +40,9 @@ RANGE = 1 << 17
 FAN_IN = 16
 """Fragments that a task joins at a time."""
 
+BATCH = 512
+"""Ranges whose tokens a task holds at a time."""
+
 NOTHING = (b"", b"", b"")
 """The packed fragment of a document without tokens."""
 
@@ -193,7 +196,7 @@ def _ranges(size: int):
 def _fragments(pair: TokenizerPair):
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = _aligner(pair)
-        for frame in batches:
+        for frame in (whole.iloc[at : at + BATCH] for whole in batches for at in range(0, len(whole), BATCH)):
             found = []
             for text, start, size in zip(frame["text"], frame["start"], frame["size"], strict=True):
                 fragment = own.fragment(text, start, size)
