@@ -2,8 +2,9 @@
 
 Two fingerprints within a distance d share a point at most d / 2 bits from either. Every fingerprint
 emits all such points; those that meet on one are compared. An odd distance leaves one bit over, so
-the fingerprint is then cut into two blocks: whichever holds a differing bit is left out, and the other
-differs in an even number of bits at most.
+the fingerprint is then cut into three blocks: one that holds a differing bit is left out, and the other
+two differ in an even number of bits at most. Points then agree on 42 bits or more, so that few fingerprints
+meet by chance even among billions.
 """
 
 from __future__ import annotations
@@ -58,12 +59,13 @@ def _signed(value: int) -> int:
 
 def _variants(distance: int) -> list[tuple[int, int]]:
     """(mask of the bits looked at, bits to flip) for every point that a fingerprint emits."""
-    blocks = [range(64)] if distance % 2 == 0 else [range(32), range(32, 64)]
+    left_out = [range(0)] if distance % 2 == 0 else [range(21), range(21, 42), range(42, 64)]
+    looked_at = [[bit for bit in range(64) if bit not in block] for block in left_out]
     return [
-        (_signed(sum(1 << bit for bit in block)), _signed(sum(1 << bit for bit in flipped)))
-        for block in blocks
+        (_signed(sum(1 << bit for bit in bits)), _signed(sum(1 << bit for bit in flipped)))
+        for bits in looked_at
         for count in range(distance // 2 + 1)
-        for flipped in combinations(block, count)
+        for flipped in combinations(bits, count)
     ]
 
 
@@ -71,20 +73,20 @@ def fingerprint_links(nodes: DataFrame, distance: int = 3) -> DataFrame:
     """Pairs (node, other) of rows whose fingerprints differ in at most `distance` bits.
 
     `nodes` holds node and fingerprint, each fingerprint once: equal ones are merged before, so a large
-    group of copies is one row here.
+    group of copies is one row here. Points of different blocks share one key column; should two of them
+    be equal by chance, the comparison of whole fingerprints sorts the pair out.
     """
     points = F.array(
         *[F.struct(F.lit(mask).alias("mask"), F.lit(flip).alias("flip")) for mask, flip in _variants(distance)]
     )
     emitted = nodes.withColumn("_point", F.explode(points)).select(
-        "node", "fingerprint", F.col("_point.mask").alias("mask"),
+        "node", "fingerprint",
         F.col("fingerprint").bitwiseAND(F.col("_point.mask")).bitwiseXOR(F.col("_point.flip")).alias("met"),
     )
     differing = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
-    met = (F.col("a.mask") == F.col("b.mask")) & (F.col("a.met") == F.col("b.met"))
     return (
         emitted.alias("a")
-        .join(emitted.alias("b"), met)
+        .join(emitted.alias("b"), F.col("a.met") == F.col("b.met"))
         .where((F.col("a.node") > F.col("b.node")) & (differing <= distance))
         .select(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
         .distinct()
