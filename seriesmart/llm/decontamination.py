@@ -2,7 +2,8 @@
 
 The benchmark's windows of ten words are broadcast as a set when they are few enough, and every
 document's windows are looked up in it. Only DataFrame functions are used. A window of a document is
-built only where its first two words open some benchmark window, which spares most of the work.
+built only where its first two words open some benchmark window of that length, which spares most of
+the work. Windows of a larger benchmark are joined by shuffling 128-bit hashes in place of words.
 """
 
 from __future__ import annotations
@@ -44,11 +45,23 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-def _opens(word: Column, following: Column, openings: list[int] | None, window_sizes: list[int]) -> Column:
-    """Whether two words, as hashes, begin a benchmark window."""
-    if openings is None or 1 in window_sizes:
-        return F.lit(True)
-    return F.xxhash64(word, following).isin(openings)
+def _openings(known: DataFrame) -> dict[int, list]:
+    """What opens the benchmark's windows of each length: single words, or hashes of the first two words."""
+    first = F.col("window")[0]
+    rows = known.select(F.size("window"), F.when(F.size("window") == 1, first), _opening(first, F.get("window", F.lit(1))))
+    openings: dict[int, list] = {}
+    for size, word, opening in rows.distinct().collect():
+        openings.setdefault(size, []).append(word if size == 1 else opening)
+    return openings
+
+
+def _opening(word: Column, following: Column) -> Column:
+    return F.xxhash64(word, following)
+
+
+def _digest(window: Column) -> list[Column]:
+    """Two hashes of a window that together stand for its words."""
+    return [F.xxhash64(window).alias("_hash"), F.xxhash64(F.lit("second"), window).alias("_other_hash")]
 
 
 def found_windows(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -57,35 +70,46 @@ def found_windows(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     Documents without any keep one row in which those are null.
     """
     known = benchmark_windows(benchmark, window)
-    sizes = [row[0] for row in known.select(F.size("window")).distinct().collect()]
     few = known.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
-    openings = None
     if few:
-        opening = F.xxhash64(F.xxhash64(F.col("window")[0]), F.xxhash64(F.get("window", F.lit(1))))
-        openings = [row[0] for row in known.select(opening).distinct().collect()]
-
-    def at(place: Column) -> Column:
-        long_enough = F.filter(F.array(*[F.lit(s) for s in sizes]), lambda size: place + size <= F.size("_words"))
+        openings = _openings(known)
+    else:
+        openings = {row[0]: None for row in known.select(F.size("window")).distinct().collect()}
+
+    def opens(place: Column, sizes: list[int]) -> Column:
+        """Whether a window of one of these lengths may begin at a place."""
+        word, following = F.get("_words", place), F.get("_words", place + 1)
+        longer = [opening for size in sizes if size > 1 for opening in openings[size]]
+        found = _opening(word, following).isin(longer)
+        return found | word.isin(openings[1]) if 1 in sizes else found
+
+    def windows(size: int) -> Column:
+        """The places and words of a document's windows of one length that may be the benchmark's."""
+        places = F.filter("_places", lambda i: i + size <= F.size("_words"))
+        if few and len(openings) > 1:
+            places = F.filter(places, lambda i: opens(i, [size]))
         return F.transform(
-            long_enough, lambda size: F.struct(place.alias("start"), F.slice("_words", place + 1, size).alias("window"))
+            places, lambda i: F.struct(i.alias("start"), F.slice("_words", i + 1, F.lit(size)).alias("window"))
         )
 
-    hashed = F.transform("_words", lambda word: F.xxhash64(word))
-    places = F.when(F.size("_words") > 0, F.sequence(F.lit(0), F.size("_words") - 1))
-    opened = F.filter(
-        places, lambda i: _opens(F.get("_hashes", i), F.get("_hashes", i + 1), openings, sizes)
-    )
+    places = F.when(F.size("_words") > 0, F.sequence(F.lit(0), F.size("_words") - 1)).otherwise(F.array().cast("array<int>"))
+    none = F.array().cast("array<struct<start:int,window:array<string>>>")
     candidates = (
         documents.select("doc_id", words(F.col("text")).alias("_words"))
-        .withColumn("_hashes", hashed)
+        .withColumn("_places", F.filter(places, lambda i: opens(i, sorted(openings))) if few else places)
         .select("doc_id", F.size("_words").cast("long").alias("n_words"),
-                F.explode_outer(F.flatten(F.transform(opened, at)) if sizes else F.array().cast(
-                    "array<struct<start:int,window:array<string>>>")).alias("_candidate"))
-        .select("doc_id", "n_words", "_candidate.*")
+                F.explode_outer(F.concat(none, *[windows(size) for size in sorted(openings)])).alias("_found"))
+        .select("doc_id", "n_words", "_found.*")
     )
-    return candidates.join(F.broadcast(known) if few else known, "window", "left").select(
-        "doc_id", "n_words", F.when(F.col("items").isNotNull(), F.col("start")).alias("start"),
-        F.when(F.col("items").isNotNull(), F.size("window")).alias("length"), "items",
+    if few:
+        joined = candidates.join(F.broadcast(known), "window", "left").withColumn("length", F.size("window"))
+    else:
+        hashed = candidates.select("doc_id", "n_words", "start", *_digest(F.col("window")))
+        joined = hashed.join(
+            known.select("items", F.size("window").alias("length"), *_digest(F.col("window"))), ["_hash", "_other_hash"], "left"
+        )
+    return joined.select(
+        "doc_id", "n_words", F.when(F.col("items").isNotNull(), F.col("start")).alias("start"), "length", "items"
     )
 
 
