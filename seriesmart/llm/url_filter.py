@@ -2,8 +2,9 @@
 
 A rule for the host decides first. Where none fits, the whole URL is searched for unwanted terms with
 one Aho-Corasick automaton: a single strict term blocks the page, soft terms block it only when
-several different ones occur. Terms count only as whole words, so "sussex" holds no "sex", and
-percent-escapes are decoded first. The forms of a word, such as its plural, are one term.
+several different ones occur. How many it takes depends on their weights: telling terms weigh 2, vague
+ones 1, and a page is blocked from 3 on. Terms count only as whole words, so "sussex" holds no "sex",
+and percent-escapes are decoded first. The forms of a word, such as its plural, are one term.
 """
 
 from __future__ import annotations
@@ -36,31 +37,38 @@ STRICT_TERMS = (
 )
 """Terms that block a page alone. The forms of a term stand side by side and count as one."""
 
-SOFT_TERMS = (
-    # Adult themes, which also occur in education, medicine, names and news.
-    "adult adults", "sex sexes sexy sexo sexe секс", "nude nudes nudity naked desnuda desnudas nackt", "erotic erotica erotik",
-    "fetish fetishes", "kink kinks kinky", "horny", "busty", "boob boobs", "tit tits titties", "ass asses", "cock cocks",
-    "dick dicks", "cum cums cumming", "pussy pussies", "anal", "orgy orgies", "orgasm orgasms", "milf milfs", "deepthroat",
-    "slut sluts slutty", "whore whores putas", "hooker hookers", "fuck fucks fucked fucker fuckers fucking",
-    "masturbate masturbates masturbated masturbating masturbation", "webcam webcams cam cams", "onlyfans",
-    "stripper strippers striptease stripteases", "dildo dildos", "vibrator vibrators", "swinger swingers", "bondage",
-    "hardcore", "softcore", "uncensored", "dating", "hookup hookups", "flirt flirts flirting",
+TELLING_TERMS = (
+    # Adult themes: rarely meant otherwise, yet found in medicine, art and names.
+    "erotic erotica erotik erotico", "nude nudes desnuda desnudas nackt", "fetish fetishes", "kinky", "horny", "busty",
+    "boob boobs", "tits titties", "pussy pussies", "cum cums cumming", "orgy orgies", "orgasm orgasms", "milf milfs",
+    "deepthroat", "slut sluts slutty", "whore whores", "hooker hookers", "fuck fucks fucked fucker fuckers fucking",
+    "masturbate masturbates masturbated masturbating masturbation", "onlyfans", "stripper strippers striptease stripteases",
+    "dildo dildos", "swinger swingers", "sexy", "anal", "секс",
     # Gambling.
-    "bet bets betting bettor bettors apuesta apuestas wetten", "casino casinos", "gamble gambles gambled gambler gamblers gambling",
-    "jackpot jackpots", "poker", "slots tragamonedas", "roulette", "blackjack", "baccarat", "bingo", "lottery lotteries lotto",
-    "sportsbook sportsbooks", "bookmaker bookmakers bookie bookies", "wager wagers wagering", "bonus bonuses", "win wins winning",
+    "casino casinos", "bet bets betting apuesta apuestas wetten sportwetten", "gamble gambles gambler gamblers gambling",
+    "poker", "slot slots tragamonedas", "roulette", "blackjack", "baccarat", "jackpot jackpots", "sportsbook sportsbooks",
+    "bookmaker bookmakers bookie bookies",
+    # Medicines sold without prescription, counterfeits and broken software.
+    "xanax", "valium", "tramadol", "oxycontin", "phentermine", "modafinil", "steroid steroids", "pill pills",
+    "replica replicas", "counterfeit counterfeits", "knockoff knockoffs", "crack cracks cracked", "torrent torrents",
     # Quick money.
-    "loan loans", "payday paydays", "crypto cryptos bitcoin bitcoins", "forex",
-    # Medicines, counterfeits and copies.
-    "pharmacy pharmacies farmacia farmacias", "pill pills", "steroid steroids", "xanax", "valium", "tramadol", "oxycontin",
-    "enlargement enlargements", "replica replicas", "counterfeit counterfeits", "knockoff knockoffs", "rolex",
-    "crack cracks cracked", "torrent torrents",
-    # Advertising, tracking and bulk pages.
-    "ad ads advert adverts advertisement advertisements advertising", "adserver adservers", "popup popups", "clickbait",
-    "track tracks tracker trackers tracking", "affiliate affiliates", "spam spams spammer spammers", "farm farms",
-    "cheap cheaper cheapest", "free",
+    "payday", "forex",
 )
-"""Terms that are common in unwanted pages and in others too, so that one alone is no ground to block."""
+"""Soft terms that weigh 2: any two different ones block a page, or one beside a vague term."""
+
+VAGUE_TERMS = (
+    "adult adults", "sex sexes sexo sexe", "naked nudity", "hot hottest", "girl girls", "teen teens", "amateur amateurs",
+    "webcam webcams cam cams", "dating", "hookup hookups", "singles", "uncensored", "hardcore",
+    "bonus bonuses", "spin spins", "odds", "wager wagers wagering", "bingo", "lottery lotteries lotto",
+    "cheap cheapest", "discount discounts", "prescription", "pharmacy pharmacies farmacia farmacias", "enlargement",
+    "loan loans", "cash", "instant", "guaranteed", "profit profits", "crypto bitcoin", "rolex", "serial serials", "nulled",
+    "download downloads", "backlink backlinks", "clickbait",
+)
+"""Soft terms that weigh 1, being common in harmless pages too: it takes three different ones to block a page."""
+
+BLOCKED_FROM = 3
+
+WEIGHTS = dict.fromkeys(VAGUE_TERMS, 1) | dict.fromkeys(TELLING_TERMS, 2) | dict.fromkeys(STRICT_TERMS, BLOCKED_FROM)
 
 _ESCAPED_PERCENT = re.compile("%(?:25)+")
 
@@ -110,11 +118,8 @@ def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return F.coalesce(*fitting) if fitting else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def vocabulary_weight(
-    url: Column, strict: tuple[str, ...] = STRICT_TERMS, soft: tuple[str, ...] = SOFT_TERMS, soft_needed: int = 2
-) -> Column:
-    """Summed weight of the different terms in a URL: a strict one weighs `soft_needed`, a soft one 1."""
-    weights = dict.fromkeys(soft, 1) | dict.fromkeys(strict, soft_needed)
+def vocabulary_weight(url: Column, weights: dict[str, int] = WEIGHTS) -> Column:
+    """Summed weight of the different terms in a URL; a key of `weights` holds a term's forms, space-separated."""
 
     @F.pandas_udf("int")
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -139,7 +144,7 @@ def vocabulary_weight(
     return weigh(url)
 
 
-def with_url_verdict(pages: DataFrame, rules: tuple[Rule, ...], soft_needed: int = 2) -> DataFrame:
+def with_url_verdict(pages: DataFrame, rules: tuple[Rule, ...], weights: dict[str, int] = WEIGHTS) -> DataFrame:
     """Add host, path, the deciding rule (null if the vocabulary decides) and the verdict for each url.
 
     A null or empty url has no host and no terms, and is allowed.
@@ -148,9 +153,9 @@ def with_url_verdict(pages: DataFrame, rules: tuple[Rule, ...], soft_needed: int
         pages.withColumn("host", url_host(F.col("url")))
         .withColumn("path", url_path(F.col("url")))
         .withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
-        .withColumn("_weight", vocabulary_weight(F.col("url"), soft_needed=soft_needed))
+        .withColumn("_weight", vocabulary_weight(F.col("url"), weights))
     )
-    by_terms = F.when(F.col("_weight") >= soft_needed, "block").otherwise("allow")
+    by_terms = F.when(F.col("_weight") >= BLOCKED_FROM, "block").otherwise("allow")
     return (
         decided.withColumn("rule", F.col("_rule.rule"))
         .withColumn("verdict", F.coalesce(F.col("_rule.verdict"), by_terms))

@@ -169,6 +169,7 @@ def test_url_verdicts(spark):
         "x://net/es/#a": ("net", "/es/", "net/es/", "block"),
         "http://cheap-pills.org/": ("cheap-pills.org", "/", None, "block"),
         "http://cheap-cheap.org/": ("cheap-cheap.org", "/", None, "allow"),
+        "http://cheap.org/loans/cash": ("cheap.org", "/loans/cash", None, "block"),
         "http://sussex.org/?u=http://b": ("sussex.org", "/", None, "allow"),
         "http://a.org/XXX": ("a.org", "/XXX", None, "block"),
         "http://a.org/?q=free%20porn": ("a.org", "/", None, "block"),
