@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.helpers import assert_same_rows, data_root, duck_for
-from seriesmart.plans import as_published, chain, economy, feeds, incidents, market, panels, upserts, versions
+from seriesmart.plans import as_published, chain, economy, feeds, incidents, market, near_repeats, panels, upserts, versions
 from seriesmart.streaming import reports as streams
 
 CASES = [
@@ -54,6 +54,7 @@ CASES = [
     (panels.dashboard_feed_from_tables, panels.DASHBOARD_FEED_SQL),
     (upserts.share_history_upsert_from_tables, market.SHARE_HISTORY_SQL),
     (incidents.sql_district_trend_from_tables, incidents.SQL_DISTRICT_TREND_SQL),
+    (near_repeats.incident_near_repeats_from_tables, near_repeats.INCIDENT_NEAR_REPEATS_SQL),
     (as_published.yoy_as_published_from_tables, as_published.YOY_AS_PUBLISHED_SQL),
     (versions.report_versions_from_tables, versions.REPORT_VERSIONS_SQL),
     (streams.daily_panel_stream_from_tables, streams.DAILY_PANEL_SQL),
