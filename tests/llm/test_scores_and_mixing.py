@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesmart.llm import lattice_lm, mixing, quality, token_counts, toxicity, url_filter
+from seriesmart.llm.storage import written
 
 SYLLABLES = ["ra", "to", "mi", "ñu", "ke", "lo", "sa", "ven", "dor"]
 
@@ -189,7 +190,7 @@ def test_token_trees_equal_whole_encoding():
     with open(token_counts.default_ranks_path(), "rb") as file:
         encoding = token_counts.byte_encoding(file.read())
     rng = random.Random(8)
-    bits = [" ", "  ", "\n", "\n\n  ", "it's", "a", "B", "12", "!?", "ñ", " word", "\t", "'", "中", "🙂", "\x85", "\u2028"]
+    bits = [" ", "  ", "\n", "\n\n  ", "it's", "a", "B", "12", "!?", "ñ", " word", "\t", "'", "中", "🙂", "\x85", "\u2028", "の", "文字", "，", "ש"]
     for _ in range(60):
         text = "".join(rng.choice(bits) for _ in range(rng.choice([0, 3, 50, 2000])))
         tree = token_counts.TokenTree(text, encoding)
@@ -201,6 +202,9 @@ def test_token_trees_equal_whole_encoding():
             tree.edit(start, end, new)
             text = text[:start] + new + text[end:]
             assert (tree.chars, tree.tokens) == (len(text), len(encoding.encode_ordinary(text)))
+            if rng.random() < 0.3:
+                tree = token_counts.TokenTree.of_leaves(tree.stored_leaves(), encoding)
+                assert "".join(tree.leaves) == text
 
 
 def test_token_counts_read_little_of_a_long_text(spark):
@@ -212,6 +216,26 @@ def test_token_counts_read_little_of_a_long_text(spark):
     assert (found[2].tokens_before, found[2].tokens_after, found[3].tokens_after) == (0, 0, 1)
 
 
+def test_stored_leaves_take_later_edits(spark):
+    """Made-up texts without spaces, edited in three calls that each go on from the stored leaves."""
+    rng = random.Random(4)
+    texts = {1: "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(20_000)), 2: "".join(rng.choice("かなをのはひらがなと漢字、") for _ in range(15_000)), 3: "", 4: None}
+    path = token_counts.default_ranks_path()
+    with open(path, "rb") as file:
+        encoding = token_counts.byte_encoding(file.read())
+    documents = spark.createDataFrame(list(texts.items()), "doc_id LONG, text STRING").withColumn("leaves", F.lit("mine"))
+    stored = token_counts.with_token_leaves(documents, path).drop("text")
+    for start, stop, new in [(9000, 9002, "新"), (0, 0, "題 "), (14_000, 14_900, "")]:
+        edit = F.array(F.struct(F.lit(start).alias("start"), F.lit(stop).alias("stop"), F.lit(new).alias("replacement")))
+        stored = written(token_counts.with_edited_leaves(stored.withColumn("edits", edit), path))
+        for row in stored.collect():
+            text = texts[row.doc_id] or ""
+            texts[row.doc_id] = text = text[:start] + new + text[stop:]
+            assert "".join(leaf.text for leaf in row.leaves) == text
+            assert row.tokens_after == len(encoding.encode_ordinary(text)) and row.chars_encoded_again < 1000
+    assert token_counts.with_token_leaves(documents.limit(0), path).count() == 0
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, rng.choice(["b", "b", "b", "a", None, "é"]), "w " * int(rng.lognormvariate(4, 1.3))) for i in range(3000)]
