@@ -1,7 +1,9 @@
 """Exact top-k inner products of a query set against all vectors.
 
-Vectors are dealt into blocks, and every block of queries meets every block of candidates in a task
-of its own, so neither side is ever held whole. In a task the candidates are taken longest first. A
+The longest vectors give each query a first threshold, and with it the length that a candidate needs
+to reach it. Queries are put into levels by that length and cut into blocks; a candidate goes only to
+the levels it is long enough for. Every block of queries meets every block of candidates in a task of
+its own, so neither side is ever held whole. In a task the candidates are taken longest first. A
 rotation found by singular value decomposition puts most of a vector's length into its leading
 components; the product over those, plus the Cauchy-Schwarz bound on the rest, rules most candidates
 out before their full product is computed. Bounds only skip work: results are exact.
@@ -13,9 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seriesmart.llm.storage import written
 from seriesmart.sources import read_table
 
 BLOCK = 4096
@@ -27,6 +30,9 @@ SAMPLE = 4096
 SEEDS = 1024
 """Longest vectors, at most, that give every task a first threshold for each query."""
 
+LEVELS = 64
+"""Levels, at most, that queries are put into by the length a candidate needs."""
+
 STRIDE = 512
 """Candidates bounded at a time."""
 
@@ -77,7 +83,16 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return kept[np.lexsort((ids[kept], -scores[kept]))[:k]]
 
 
-def _search(query_ids, queries, ids, candidates, index: _Index, k: int) -> pd.DataFrame:
+def _first_thresholds(query_ids: np.ndarray, queries: np.ndarray, index: _Index, k: int) -> np.ndarray:
+    """Each query's k-th best product among the longest vectors: its k best are no lower."""
+    if len(index.seed_ids) <= k:
+        return np.full(len(queries), -np.inf)
+    products = queries @ index.seeds.T
+    products[query_ids[:, None] == index.seed_ids[None, :]] = -np.inf
+    return np.partition(products, products.shape[1] - k, axis=1)[:, products.shape[1] - k]
+
+
+def _search(query_ids, queries, least, ids, candidates, index: _Index, k: int) -> pd.DataFrame:
     """The k best candidates of this block for each query, but for those that cannot be among its k best."""
     lengths = np.linalg.norm(candidates, axis=1)
     order = np.lexsort((ids, -lengths))
@@ -88,12 +103,6 @@ def _search(query_ids, queries, ids, candidates, index: _Index, k: int) -> pd.Da
     rest_c = np.linalg.norm(turned_c[:, head:], axis=1)
     size_q = np.linalg.norm(queries, axis=1)
 
-    at_seeds = queries @ index.seeds.T
-    at_seeds[query_ids[:, None] == index.seed_ids[None, :]] = -np.inf
-    least = np.full(len(queries), -np.inf)
-    if at_seeds.shape[1] > k:
-        least = np.partition(at_seeds, at_seeds.shape[1] - k, axis=1)[:, at_seeds.shape[1] - k]
-
     found = [[] for _ in query_ids]
     for start in range(0, len(ids), STRIDE):
         part = slice(start, start + STRIDE)
@@ -131,32 +140,60 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     vec_id; a query with fewer than k candidates returns them all. Products are exact up to 2^53.
     """
     size = vectors.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width")).first()
-    asked = queries.count()
-    index = _fit(vectors, size["width"] or 0)
-    width = size["width"] or 0
-    query_blocks, blocks = -(-asked // BLOCK) or 1, -(-size["n"] // BLOCK) or 1
-
-    def dealt(frame: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return frame.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).alias(own)).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)).cast("array<bigint>"))
-        )
+    width, blocks = size["width"] or 0, -(-size["n"] // BLOCK) or 1
+    index = _fit(vectors, width)
+    asked, candidates = _dealt(vectors, queries, index, width, k)
 
     def meet(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
         return _search(
-            asking["vec_id"].to_numpy(dtype="int64"), _matrix(asking["vector"], width),
+            asking["vec_id"].to_numpy(dtype="int64"), _matrix(asking["vector"], width), asking["least"].to_numpy(),
             offered["vec_id"].to_numpy(dtype="int64"), _matrix(offered["vector"], width), index, k,
         )
 
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))
     found = (
-        dealt(queries, "query_block", query_blocks, "block", blocks)
-        .groupBy("query_block", "block")
-        .cogroup(dealt(vectors, "block", blocks, "query_block", query_blocks).groupBy("query_block", "block"))
+        asked.withColumn("block", every_block).groupBy("query_block", "block")
+        .cogroup(candidates.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).groupBy("query_block", "block"))
         .applyInPandas(meet, "query_id long, vec_id long, score long")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 
+def _dealt(vectors: DataFrame, queries: DataFrame, index: _Index, width: int, k: int) -> tuple[DataFrame, DataFrame]:
+    """Queries with their first threshold `least` and their `query_block`, and candidates once for each
+    `query_block` that they are long enough for."""
+
+    @F.pandas_udf("double")
+    def first_threshold(ids: pd.Series, asking: pd.Series) -> pd.Series:
+        return pd.Series(_first_thresholds(ids.to_numpy(dtype="int64"), _matrix(asking, width), index, k))
+
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    needed = F.when(length > 0, F.greatest(F.col("least") / length, F.lit(0.0))).otherwise(0.0)
+    asked = written(
+        queries.select("vec_id", "vector", first_threshold("vec_id", "vector").alias("least")).withColumn("needed", needed)
+    )
+    levels = min(LEVELS, -(-asked.count() // BLOCK))
+    borders = sorted(set(asked.approxQuantile("needed", [i / levels for i in range(1, levels)], 0.001))) if levels > 1 else []
+
+    def level(reached: Column) -> Column:
+        """How many borders a length reaches."""
+        return sum(((reached >= border).cast("int") for border in borders), F.lit(0))
+
+    asked = asked.withColumn("level", level(F.col("needed")))
+    sizes = dict(asked.groupBy("level").count().collect())
+    slots = [-(-sizes.get(i, 0) // BLOCK) or 1 for i in range(len(borders) + 1)]
+    ends = np.cumsum(slots).tolist()
+    at = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("level") + 1)
+    block = at([end - own for end, own in zip(ends, slots, strict=True)]) + F.pmod(F.xxhash64("vec_id"), at(slots))
+    # Rounding must not keep a candidate from a level that it just reaches.
+    offered = vectors.select("vec_id", "vector", level(length * (1 + 1e-9) + 1e-6).alias("level"))
+    return (
+        asked.select("vec_id", "vector", "least", block.cast("long").alias("query_block")),
+        offered.select("vec_id", "vector", F.explode(F.sequence(F.lit(0), at(ends) - 1).cast("array<bigint>")).alias("query_block")),
+    )
+
+
 def nearest_vectors_from_tables(spark: SparkSession, root: str) -> DataFrame:
     """The five highest products of every fiftieth vector, by id, against all others."""
     vectors = integer_vectors(read_table(spark, root, "embeddings"))

@@ -199,6 +199,19 @@ def test_top_inner_products(spark, block, monkeypatch):
     assert {(row.query_id, row["rank"], row.vec_id, row.score) for row in found} == expected
 
 
+def test_short_vectors_stay_away_from_queries_they_cannot_answer(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 20)
+    rng = np.random.default_rng(2)
+    rows = [(i, (rng.normal(size=8) * (10 if i % 10 == 0 else 0.1)).tolist()) for i in range(1000)]
+    vectors = vector_search.integer_vectors(spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<FLOAT>"))
+    queries = vectors.where("vec_id % 5 = 1")
+    index = vector_search._fit(vectors, 8)
+    asked, offered = vector_search._dealt(vectors, queries, index, 8, 5)
+    blocks = asked.select("query_block").distinct().count()
+    assert blocks >= 10 and asked.count() == 200
+    assert offered.count() < 0.3 * blocks * vectors.count()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCUMENTS)
     items = spark.createDataFrame([], "item_id LONG, text STRING")
