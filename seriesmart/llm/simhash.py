@@ -75,6 +75,9 @@ def fingerprint_links(nodes: DataFrame, distance: int = 3) -> DataFrame:
     `nodes` holds node and fingerprint, each fingerprint once: equal ones are merged before, so a large
     group of copies is one row here. Points of different blocks share one key column; should two of them
     be equal by chance, the comparison of whole fingerprints sorts the pair out.
+
+    The points are joined by sorting: Spark expects no more bytes of them than of `nodes`, and would
+    otherwise broadcast over a hundred rows a fingerprint through the driver.
     """
     points = F.array(
         *[F.struct(F.lit(mask).alias("mask"), F.lit(flip).alias("flip")) for mask, flip in _variants(distance)]
@@ -86,7 +89,8 @@ def fingerprint_links(nodes: DataFrame, distance: int = 3) -> DataFrame:
     differing = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
     return (
         emitted.alias("a")
-        .join(emitted.alias("b"), F.col("a.met") == F.col("b.met"))
+        .hint("merge")
+        .join(emitted.alias("b").hint("merge"), F.col("a.met") == F.col("b.met"))
         .where((F.col("a.node") > F.col("b.node")) & (differing <= distance))
         .select(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
         .distinct()

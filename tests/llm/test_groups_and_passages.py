@@ -77,6 +77,14 @@ def test_fingerprint_links_find_every_pair(spark, distance):
     assert found == {(i, j) for i, a in nodes for j, b in nodes if i > j and (a ^ b).bit_count() <= distance}
 
 
+def test_fingerprint_points_are_not_broadcast(spark):
+    nodes = spark.range(50).select(F.col("id").alias("node"), F.xxhash64("id").alias("fingerprint"))
+    links = simhash.fingerprint_links(nodes)
+    links.collect()
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_components_of_chains_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 30)] + [(40, 41), (41, 42), (42, 40), (7, 7)]
     found = dict(smallest_reachable(spark.createDataFrame(links, "node LONG, other LONG")).collect())
