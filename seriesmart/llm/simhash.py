@@ -102,14 +102,16 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, distance
 
     Documents link when their fingerprints differ in at most `distance` bits; empty texts link to one
     another. Rows without doc_id are left out.
+
+    Tables with a row for each text are joined by sorting, so that none of them is broadcast through the driver.
     """
     marked = cut_lineage(with_fingerprints(documents.where(F.col("doc_id").isNotNull()), shingle_words))
     nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     moved = smallest_reachable(fingerprint_links(nodes, distance))
-    groups = nodes.join(moved, "node", "left").select(
+    groups = nodes.join(moved.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_group(documents: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
@@ -119,7 +121,8 @@ def one_of_each_group(documents: DataFrame, shingle_words: int = 3, distance: in
     """
     groups = near_duplicate_groups(documents, shingle_words, distance)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = documents.where(F.col("doc_id").isNotNull()).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = documents.where(F.col("doc_id").isNotNull()).join(kept.hint("merge"), "doc_id", "left_semi")
+    named = named.dropDuplicates(["doc_id"])
     return reduce(DataFrame.unionByName, [named, documents.where(F.col("doc_id").isNull())]).select(*documents.columns)
 
 

@@ -85,6 +85,14 @@ def test_fingerprint_points_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
 
 
+def test_groups_and_kept_documents_are_not_broadcast(spark):
+    texts = spark.range(60).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("text"), F.col("id") % 50).alias("text"))
+    kept = simhash.one_of_each_group(texts)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(50))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_components_of_chains_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 30)] + [(40, 41), (41, 42), (42, 40), (7, 7)]
     found = dict(smallest_reachable(spark.createDataFrame(links, "node LONG, other LONG")).collect())
