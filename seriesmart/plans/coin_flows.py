realized_gains: shuffle each transfer's data once and without its hash

Symptom: realized_gains wrote 840 MB of shuffle data for 0.09 GB of tables and read 987 MB.
Evidence: Transactions that move no coins went through two shuffles before they were dropped. The whole transactions were shuffled by hour twice, once for the totals of each day and once for the rows, because their two plans were not recognised as equal. Each transfer then carried its 66-character hash to both addresses, only to order transfers of one moment.
Fix: Filter on the value in the scan, pick one copy of a transaction by window so that the shuffle by hour is reused, replace the hash by a place within the hour, take the hours from the timestamps alone, and leave out addresses that never sent before their days are joined back. chain_value_usd_daily shares the pricing; its results are the same.
Effect: at 1 GB of input CPU 717 -> 528 s, shuffle 8.83 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.94 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 285 -> 403 MB; at 6 GB of input CPU 2568 -> 1609 s, shuffle 54.21 -> 24.48 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 5.65 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 268 -> 403 MB; with hot keys, at 1 GB of input CPU 653 -> 561 s, shuffle 8.54 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.94 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 285 -> 352 MB.

@@ -81,17 +81,17 @@ def realized_gains(chain_txns: DataFrame, ticks: DataFrame, series_id: str = "et
     Totals run within each address and day and start from the days before, so a busy address is no single
     task's work. Transfers to oneself are ignored.
     """
-    priced = priced_transactions(chain_txns, ticks, series_id).where("value > 0 AND price IS NOT NULL").select(
-        "tx_hash", "ts", utc_date("ts").alias("day"), "value", "price",
+    priced = priced_transactions(chain_txns.where("value > 0"), ticks, series_id).where("price IS NOT NULL").select(
+        "ts", "place", utc_date("ts").alias("day"), "value", "price",
         F.lower("from_address").alias("sender"), F.lower("to_address").alias("receiver"),
     ).where("receiver IS NULL OR sender <> receiver")
     sides = F.explode(F.array(
         F.struct(F.col("sender").alias("address"), F.col("value").alias("sent"), F.lit(0.0).alias("received")),
         F.struct(F.col("receiver").alias("address"), F.lit(0.0).alias("sent"), F.col("value").alias("received"))))
-    moves = priced.select("tx_hash", "ts", "day", "price", sides.alias("side")).select(
-        "tx_hash", "ts", "day", "price", "side.*").where("address IS NOT NULL")
+    moves = priced.select("ts", "place", "day", "price", sides.alias("side")).select(
+        "ts", "place", "day", "price", "side.*").where("address IS NOT NULL")
 
-    so_far = Window.partitionBy("address", "day").orderBy("ts", "tx_hash").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("address", "day").orderBy("ts", "place").rowsBetween(Window.unboundedPreceding, 0)
     moves = moves.withColumns({"out": F.sum("sent").over(so_far), "in": F.sum("received").over(so_far)})
     moves = moves.withColumn("excess", F.max(F.col("out") - F.col("in")).over(so_far))
 
@@ -106,10 +106,11 @@ def realized_gains(chain_txns: DataFrame, ticks: DataFrame, series_id: str = "et
     days = days.select(
         "address", "day", "out_before", "in_before",
         F.greatest(F.lit(0.0), F.max("peak").over(earlier)).alias("lost_before"),
-        (F.sum("day_out").over(whole) - F.greatest(F.lit(0.0), F.max("peak").over(whole))).alias("left"))
+        (F.sum("day_out").over(whole) - F.greatest(F.lit(0.0), F.max("peak").over(whole))).alias("left"),
+        F.sum("day_out").over(whole).alias("sent_ever")).where("sent_ever > 0").drop("sent_ever")
 
     lost = F.greatest(F.col("lost_before"), F.col("out_before") - F.col("in_before") + F.col("excess"))
-    in_day = Window.partitionBy("address", "day").orderBy("ts", "tx_hash")
+    in_day = Window.partitionBy("address", "day").orderBy("ts", "place")
     moves = moves.join(days, ["address", "day"]).withColumn("lost", lost)
     passed_on = F.col("sent") - F.col("lost") + F.coalesce(F.lag("lost").over(in_day), F.col("lost_before"))
     first = F.col("in_before") + F.col("in") - F.col("received")
@@ -118,8 +119,7 @@ def realized_gains(chain_txns: DataFrame, ticks: DataFrame, series_id: str = "et
         F.greatest(F.lit(0.0), F.least("received", F.col("left") - first)).alias("used"))
     return moves.groupBy("address").agg(
         F.sum("coins").alias("coins"), F.sum(F.when(F.col("used") > TINY, F.col("used") * F.col("price")).otherwise(0.0)).alias("cost"),
-        F.sum(F.col("coins") * F.col("price")).alias("proceeds"), F.max("sent").alias("sent"),
-    ).where("sent > 0").drop("sent")
+        F.sum(F.col("coins") * F.col("price")).alias("proceeds"))
 
 
 def realized_gains_from_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.numeric import to_number
 from seriesmart.functions.time import DEFAULT_AS_OF, day_start, today_of, utc_date
+from seriesmart.operators.dedup import first_per_key
 from seriesmart.sources.tables import read_table
 
 
@@ -65,28 +66,32 @@ def point_in_time_panel_from_tables(spark: SparkSession, root: str) -> DataFrame
 def priced_transactions(chain_txns: DataFrame, ticks: DataFrame, series_id: str = "ethereum/usd") -> DataFrame:
     """Every transaction that did not fail once, with the latest tick's price before it (NULL without any).
 
-    Returns ``tx_hash, from_address, to_address, ts, value, price``. Transactions meet the ticks of their own hour; each hour opens with the last price of the hours before
-    it. So no task holds more than an hour, and only one row an hour is put in order as a whole.
+    Returns ``tx_hash, from_address, to_address, ts, value, price, place``; ``place`` puts the transactions of one
+    moment in the order of their hashes, for callers that need not carry the hash along. Transactions meet the
+    ticks of their own hour; each hour opens with the last price of the hours before it. So no task holds more
+    than an hour, and only one row an hour is put in order as a whole.
     """
     hour = F.floor(F.unix_micros("ts") / 3_600_000_000)
-    sent = chain_txns.select(
+    delivered = chain_txns.select(
         "tx_hash", "receipt_status", "value", "from_address", "to_address", F.col("block_timestamp").alias("ts")).where(
-        "receipt_status IS NULL OR receipt_status <> 0").dropDuplicates(["tx_hash"])
-    sent = sent.select(hour.alias("hour"), "ts", F.lit(2).alias("turn"), F.lit(0).cast("long").alias("tick_id"),
-                       F.lit(None).cast("double").alias("price"), "value", F.struct("tx_hash", "from_address", "to_address").alias("txn"))
-    no_value = [F.lit(None).cast("double").alias("value"), F.lit(None).cast(sent.schema["txn"].dataType).alias("txn")]
+        "receipt_status IS NULL OR receipt_status <> 0")
+    sent = first_per_key(delivered, ["tx_hash"], ["ts"]).select(
+        hour.alias("hour"), "ts", F.lit(2).alias("turn"), F.lit(0).cast("long").alias("tick_id"),
+        F.lit(None).cast("double").alias("price"), "value", "tx_hash", "from_address", "to_address")
     quoted = ticks.where((F.col("series_id") == series_id) & F.col("price").isNotNull()).select(
-        hour.alias("hour"), "ts", F.lit(1).alias("turn"), "tick_id", "price", *no_value)
+        hour.alias("hour"), "ts", F.lit(1).alias("turn"), "tick_id", "price")
     closing = quoted.groupBy("hour").agg(F.max_by("price", F.struct("ts", "tick_id")).alias("price"))
-    hours = sent.select("hour", F.lit(None).cast("double").alias("price")).distinct().unionByName(closing)
+    hours = delivered.select(hour.alias("hour"), F.lit(None).cast("double").alias("price")).distinct().unionByName(closing)
     before = Window.orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
     opening = hours.withColumn("price", F.last("price", ignorenulls=True).over(before)).distinct().select(
         "hour", F.timestamp_seconds(F.col("hour") * 3600).alias("ts"), F.lit(0).alias("turn"),
-        F.lit(0).cast("long").alias("tick_id"), "price", *no_value)
+        F.lit(0).cast("long").alias("tick_id"), "price")
+    rows = sent.unionByName(quoted, allowMissingColumns=True).unionByName(opening, allowMissingColumns=True)
+    by_hash = Window.partitionBy("hour").orderBy("ts", "turn", "tick_id", "tx_hash")
     in_order = Window.partitionBy("hour").orderBy("ts", "turn", "tick_id").rowsBetween(Window.unboundedPreceding, 0)
-    priced = sent.unionByName(quoted).unionByName(opening).withColumn(
+    priced = rows.withColumn("place", F.row_number().over(by_hash)).withColumn(
         "price", F.last("price", ignorenulls=True).over(in_order)).where("turn = 2")
-    return priced.select("txn.*", "ts", "value", "price")
+    return priced.select("tx_hash", "from_address", "to_address", "ts", "value", "price", "place")
 
 
 def chain_value_usd_daily(chain_txns: DataFrame, ticks: DataFrame, series_id: str = "ethereum/usd") -> DataFrame:

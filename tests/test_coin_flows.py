@@ -1,5 +1,6 @@
 """Traces and gains against versions that follow every transaction in order."""
 
+import re
 from collections import deque
 from math import isclose
 
@@ -8,7 +9,7 @@ import pytest
 from seriesmart.plans.coin_flows import fund_trace, realized_gains
 from seriesmart.plans.point_in_time import priced_transactions
 from seriesmart.sources import read_table
-from tests.helpers import data_root
+from tests.helpers import data_root, utc
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -71,3 +72,34 @@ def test_gains_equal_a_queue_of_lots(spark, folder):
     assert got.keys() == totals.keys() and any(total[0] > 0 for total in totals.values())
     for address, total in totals.items():
         assert all(isclose(a, b, rel_tol=1e-6, abs_tol=1e-5) for a, b in zip(got[address], total)), (address, got[address], total)
+
+
+def test_gains_with_copies_empty_transfers_and_equal_times(spark):
+    """Transactions and ticks made up for the test."""
+    ticks = spark.createDataFrame(
+        [(1, "ethereum/usd", utc(2024, 1, 1), 10.0), (2, "ethereum/usd", utc(2024, 1, 1, 1), 20.0)],
+        "tick_id BIGINT, series_id STRING, ts TIMESTAMP, price DOUBLE")
+    noon = utc(2024, 1, 2, 12)
+    rows = [
+        ("h0", "z", "a", utc(2023, 12, 31), 50.0, 1),  # before the first price
+        ("h1", "Z", "A", utc(2024, 1, 1, 0, 10), 1.0, None),
+        ("h1", "Z", "A", utc(2024, 1, 1, 0, 10), 1.0, None),
+        ("h3", "a", "b", noon, 4.0, 1),
+        ("h2", "c", "a", noon, 3.0, 1),
+        ("h4", "d", "a", noon, 0.0, 1),
+        ("h5", "e", "a", noon, 9.0, 0),
+        ("h6", "a", "A", noon, 7.0, 1),
+        ("h7", "f", None, noon, 2.0, 1),
+    ]
+    txns = spark.createDataFrame(
+        rows, "tx_hash STRING, from_address STRING, to_address STRING, block_timestamp TIMESTAMP, value DOUBLE, receipt_status BIGINT")
+    got = {r.address: tuple(r)[1:] for r in realized_gains(txns, ticks).collect()}
+    assert got == {"a": (4.0, 70.0, 80.0), "z": (0.0, 0.0, 0.0), "c": (0.0, 0.0, 0.0), "f": (0.0, 0.0, 0.0)}
+
+
+def test_gains_shuffle_whole_transactions_once(spark, sf001):
+    frame = realized_gains(read_table(spark, sf001, "chain_txns"), read_table(spark, sf001, "price_ticks"))
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "GreaterThan(value,0.0)" in plan
+    assert len(re.findall(r"[-*] Exchange hashpartitioning\(tx_hash", plan)) == 1
