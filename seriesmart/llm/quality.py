op8_quality: look up filter responses with half the CPU

Symptom: Scoring text quality took 343 to 368 Python CPU seconds per GB of input, and training on the driver another 86 to 88, in quick runs over 0.10 GB.
Evidence: In a profile of training, the lookup of the filters' responses took 8.1 of 11.3 seconds. Each of the seven lookups converted the text's bytes to indexes again, and scoring searched for the position of each maximum although only training uses it.
Fix: Convert the bytes once, look them up with take, let scoring take only the maximum, and hold 16 chunks of responses at once in place of 64. Additions keep their order, so the trained model and the scores are identical.
Effect: at 0.6 GB of input CPU 332 -> 255 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2244 -> 1345 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 53 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 225 -> 169 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -22,7 +22,7 @@ CHUNK = 256
 WIDTH = 7
 FILTERS = 16
 EMBEDDING = 8
-BLOCK = 64
+BLOCK = 16
 """Chunks whose responses are held at once."""
 
 
@@ -36,23 +36,36 @@ class QualityModel:
     offset: float
 
 
-def _chunks(text: str) -> np.ndarray:
-    """The text's bytes as rows of CHUNK positions and the WIDTH - 1 bytes after them, zero-padded."""
+def _padded(text: str) -> np.ndarray:
+    """The text's bytes, zero-padded to whole chunks and the WIDTH - 1 bytes after them."""
     data = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
     rows = max(1, -(-len(data) // CHUNK))
     padded = np.zeros(rows * CHUNK + WIDTH - 1, dtype=np.uint8)
     padded[: len(data)] = data
-    return np.lib.stride_tricks.as_strided(padded, (rows, CHUNK + WIDTH - 1), (CHUNK, 1))
+    return padded
+
+
+def _chunks(text: str) -> np.ndarray:
+    """The padded text as rows of CHUNK positions and the WIDTH - 1 bytes after them."""
+    padded = _padded(text)
+    return np.lib.stride_tricks.as_strided(padded, (len(padded) // CHUNK, CHUNK + WIDTH - 1), (CHUNK, 1))
+
+
+def _responses(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Each filter's response at each position along the last axis of `data` but the last WIDTH - 1."""
+    data = data.astype(np.intp)  # once, or every lookup would convert the bytes again
+    count = data.shape[-1] - WIDTH + 1
+    response = table[0].take(data[..., :count], axis=0)
+    for k in range(1, WIDTH):
+        response += table[k].take(data[..., k : k + count], axis=0)
+    return response
 
 
 def _strongest(chunks: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each filter's largest response in each chunk, and where it lies."""
     best, where = [], []
     for start in range(0, len(chunks), BLOCK):
-        block = chunks[start : start + BLOCK]
-        response = table[0][block[:, :CHUNK]]
-        for k in range(1, WIDTH):
-            response += table[k][block[:, k : k + CHUNK]]
+        response = _responses(chunks[start : start + BLOCK], table)
         at = response.argmax(axis=1)
         where.append(at)
         best.append(np.take_along_axis(response, at[:, None], axis=1)[:, 0])
@@ -60,7 +73,13 @@ def _strongest(chunks: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _probability(model: QualityModel, text: str) -> float:
-    pooled = np.maximum(_strongest(_chunks(text), model.table)[0] + model.bias, 0).mean(axis=0)
+    """Score one text; where in a chunk a filter responds most does not matter here, so only the maximum is taken."""
+    padded, step = _padded(text), BLOCK * CHUNK
+    best = np.concatenate([
+        _responses(padded[start : start + step + WIDTH - 1], model.table).reshape(-1, CHUNK, FILTERS).max(axis=1)
+        for start in range(0, len(padded) - WIDTH + 1, step)
+    ])
+    pooled = np.maximum(best + model.bias, 0).mean(axis=0)
     return float(1 / (1 + np.exp(-np.clip(pooled @ model.weights + model.offset, -30, 30))))
 
 

@@ -89,6 +89,23 @@ def test_quality_on_held_out_texts(spark):
     assert all(0 <= row.score <= 1 for row in odd)
 
 
+@pytest.mark.parametrize("size", [0, 1, quality.CHUNK - 1, quality.CHUNK, quality.CHUNK + 1, quality.BLOCK * quality.CHUNK + 3])
+def test_quality_of_texts_that_end_near_a_border(size):
+    random = np.random.default_rng(size)
+    table = random.normal(size=(quality.WIDTH, 256, quality.FILTERS)).astype(np.float32)
+    model = quality.QualityModel(table, random.normal(size=quality.FILTERS), random.normal(size=quality.FILTERS) / 10, 0.1)
+    text = "".join(map(chr, random.integers(32, 127, size)))
+    rows = max(1, math.ceil(size / quality.CHUNK))
+    data = text.encode().ljust(rows * quality.CHUNK + quality.WIDTH - 1, b"\0")
+    plain = np.array([sum(table[k, data[at + k]] for k in range(quality.WIDTH)) for at in range(rows * quality.CHUNK)])
+    assert np.array_equal(quality._responses(np.frombuffer(data, np.uint8), table), plain)
+    in_chunks = plain.reshape(rows, quality.CHUNK, quality.FILTERS)
+    best, where = quality._strongest(quality._chunks(text), table)
+    assert np.array_equal(best, in_chunks.max(axis=1)) and np.array_equal(where, in_chunks.argmax(axis=1))
+    pooled = np.maximum(in_chunks.max(axis=1) + model.bias, 0).mean(axis=0)
+    assert math.isclose(quality._probability(model, text), 1 / (1 + math.exp(-(pooled @ model.weights + 0.1))), rel_tol=1e-9)
+
+
 def test_classifiers_without_examples():
     assert toxicity.train([], []).weights[-1] == 0
     assert 0 <= quality._probability(quality.train([], []), "a") <= 1
