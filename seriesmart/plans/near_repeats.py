incident_near_repeats: look incidents up in one period and fewer blocks

Symptom: incident_near_repeats wrote 135 MB of shuffle data for some 6 MB of incidents and read 146 MB.
Evidence: 64 of the 135 MB came from one stage. It sent each incident that its own cube does not settle to 8 blocks in each of 2 periods, 2.2 million rows for 136 thousand incidents. The moments and cubes were also computed several times with slightly different columns and filters, and an anti join compared the results again.
Fix: Let each known spot also stand in the following period, so that an incident is looked up in one period. Skip blocks out of reach or without ground in them. Ask for type and time once, so that all joins read the same moments. Subtract and add counts in place of the anti join. The surroundings join now holds the searching incidents of a block at once, not all its spots.
Effect: at 1 GB of input CPU 374 -> 287 s, shuffle 1.42 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.20 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 275 -> 161 MB; at 6 GB of input CPU 793 -> 638 s, shuffle 6.10 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.20 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 310 MB; with hot keys, at 1 GB of input CPU 353 -> 292 s, shuffle 1.42 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.20 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 275 -> 161 MB.

@@ -42,6 +42,17 @@ def _with_position(df: DataFrame) -> DataFrame:
     })
 
 
+def _may_hold_neighbours(block: list[str], width: float, metres: float) -> Column:
+    """Whether a block comes within reach of a position and the ground runs through it, give or take a metre."""
+    gap = nearest = farthest = F.lit(0.0)
+    for axis, name in zip(AXES, block, strict=True):
+        low, high = F.col(name) * width, (F.col(name) + 1) * width
+        gap += F.pow(F.greatest(low - F.col(axis), F.col(axis) - high, F.lit(0.0)), 2)
+        nearest += F.least(low * low, high * high)
+        farthest += F.greatest(low * low, high * high)
+    return (gap <= (metres + 1) ** 2) & (nearest <= (EARTH_RADIUS + 1) ** 2) & (farthest >= (EARTH_RADIUS - 1) ** 2)
+
+
 def incident_near_repeats(crimes: DataFrame, days: int = 14, metres: float = 400.0) -> DataFrame:
     """Per UTC month and type: located incidents, and how many of them are near repeats.
 
@@ -53,52 +64,60 @@ def incident_near_repeats(crimes: DataFrame, days: int = 14, metres: float = 400
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~F.isnan("latitude") & ~F.isnan("longitude")
     )
     time = F.unix_micros("timestamp")
-    moments = (
+    every = (
         located.groupBy("primary_type", "timestamp", "latitude", "longitude").agg(F.count("*").alias("incidents"))
-        .withColumn("_time", time).withColumn("_period", time - F.pmod(time, F.lit(reach)))
+        .withColumn("_period", time - F.pmod(time, F.lit(reach)))
     )
+    # The joins below need a type and a time. Asked for here, all of them read the same moments.
+    complete = F.col("primary_type").isNotNull() & F.col("_period").isNotNull()
+    moments = every.where(complete)
     spots = _with_position(
-        moments.groupBy("primary_type", "_period", "latitude", "longitude")
-        .agg(F.min("_time").alias("_first"), F.max("_time").alias("_last"))
+        moments.groupBy("primary_type", "_period", "latitude", "longitude").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
     )
+    # A spot stands in its own period with its first incident and in the next one with its last, so that an
+    # incident has to be looked up in one period only.
+    nothing = F.lit(None).cast("long")
+    own = F.struct("_period", "_first", nothing.alias("_before"))
+    following = F.struct((F.col("_period") + reach).alias("_period"), nothing.alias("_first"), F.col("_last").alias("_before"))
+    known = spots.select("primary_type", "latitude", "longitude", *AXES, F.inline(F.array(own, following)))
+    follows = (F.col("_first") < time) | (F.col("_before") >= time - reach)
 
     side = 0.999 * metres / math.sqrt(3)
     cube = {f"{axis}_cube": F.floor(F.col(axis) / side) for axis in AXES}
     in_cube = ["primary_type", "_period", *cube]
-    cubes = spots.withColumns(cube).groupBy(*in_cube).agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
-    before = cubes.select("primary_type", (F.col("_period") + reach).alias("_period"), *cube, F.col("_last").alias("_before"))
-    follows = (F.col("_time") > F.col("_first")) | (F.col("_before") >= F.col("_time") - reach)
+    cubes = known.withColumns(cube).groupBy(*in_cube).agg(F.min("_first").alias("_first"), F.max("_before").alias("_before"))
     openers = (
-        _with_position(moments).withColumns(cube)
-        .join(cubes.drop("_last"), in_cube, "left").join(before, in_cube, "left")
-        .where(~F.coalesce(follows, F.lit(False)))
-        .select("primary_type", "timestamp", "latitude", "longitude", "incidents", "_time", "_period", *AXES)
+        _with_position(moments).withColumns(cube).join(cubes, in_cube, "left").where(~F.coalesce(follows, F.lit(False)))
+        .select("primary_type", "timestamp", "latitude", "longitude", "incidents", "_period")
     )
 
     width = 2 * metres
     block = [f"{axis}_block" for axis in AXES]
-    around = openers.withColumn("_near_period", F.explode(F.array("_period", F.col("_period") - reach)))
+    around = _with_position(openers)
     for axis, name in zip(AXES, block, strict=True):
         nearby = F.sequence(F.floor((F.col(axis) - metres) / width), F.floor((F.col(axis) + metres) / width))
         around = around.withColumn(name, F.explode(nearby))
-    others = spots.select(
-        "primary_type", F.col("_period").alias("_near_period"),
-        *[F.floor(F.col(axis) / width).alias(name) for axis, name in zip(AXES, block, strict=True)],
-        F.col("latitude").alias("_latitude"), F.col("longitude").alias("_longitude"), "_first", "_last",
-    )
-    earlier = F.when(F.col("_near_period") == F.col("_period"), F.col("_first") < F.col("_time")).otherwise(
-        F.col("_last") >= F.col("_time") - reach
+    around = around.where(_may_hold_neighbours(block, width, metres)).drop(*AXES)
+    others = known.select(
+        "primary_type", "_period", *[F.floor(F.col(axis) / width).alias(name) for axis, name in zip(AXES, block, strict=True)],
+        F.col("latitude").alias("_latitude"), F.col("longitude").alias("_longitude"), "_first", "_before",
     )
     distance = great_circle_metres(F.col("latitude"), F.col("longitude"), F.col("_latitude"), F.col("_longitude"))
-    key = ["primary_type", "timestamp", "latitude", "longitude"]
-    repeats = around.join(others, ["primary_type", "_near_period", *block]).where(earlier & (distance <= metres))
-    alone = openers.join(repeats.select(*key).distinct(), key, "left_anti")
+    # The join holds the right side's rows of a block at once: of openers there are few, however busy the place.
+    repeats = (
+        others.join(around, ["primary_type", "_period", *block]).where(follows & (distance <= metres))
+        .select("primary_type", "timestamp", "latitude", "longitude", "incidents").distinct()
+    )
 
+    # Near repeats are all incidents but the openers, and those openers that repeat one in their surroundings.
+    none = F.lit(0).cast("long")
     counted = moments.select("timestamp", "primary_type", "incidents", F.col("incidents").alias("near_repeats"))
+    counted = counted.unionByName(every.where(~complete).select("timestamp", "primary_type", "incidents", none.alias("near_repeats")))
+    for frame, change in [(openers, -F.col("incidents")), (repeats, F.col("incidents"))]:
+        counted = counted.unionByName(
+            frame.select("timestamp", "primary_type", none.alias("incidents"), change.alias("near_repeats")))
     return (
-        counted.unionByName(alone.select("timestamp", "primary_type", F.lit(0).cast("long").alias("incidents"),
-                                         (-F.col("incidents")).alias("near_repeats")))
-        .groupBy(month_start(utc_date("timestamp")).alias("month"), "primary_type")
+        counted.groupBy(month_start(utc_date("timestamp")).alias("month"), "primary_type")
         .agg(F.sum("incidents").alias("incidents"), F.sum("near_repeats").alias("near_repeats"))
     )
 

@@ -63,3 +63,22 @@ def test_near_repeats_equal_all_pairs(spark, latitude, longitude):
 
 def test_no_incidents(spark):
     assert incident_near_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_incidents_are_looked_up_with_three_joins(spark):
+    """Two with what their cube holds, one with their surroundings in a single period."""
+    frame = incident_near_repeats(spark.createDataFrame([], SCHEMA))
+    plan = frame._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Join Inner") == 1 and plan.count("Join LeftOuter") == 2 and "Join LeftAnti" not in plan
+
+
+def test_incidents_at_opposite_block_borders(spark):
+    """Pairs 399 and 401 metres apart, moved step by step across the borders that space is cut at."""
+    rows, degree = [], 6_371_000 * math.pi / 180
+    for step in range(60):
+        latitude, kind = 45 + step * 37 / degree, f"type {step}"
+        rows.append(_row(3 * step, kind, START, latitude, 45.0))
+        rows.append(_row(3 * step + 1, kind, START + timedelta(days=9), latitude + 399 / degree, 45.0))
+        rows.append(_row(3 * step + 2, kind, START + timedelta(days=9), latitude - 401 / degree, 45.0))
+    found = incident_near_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.month, r.primary_type): (r.incidents, r.near_repeats) for r in found} == _all_pairs(rows)
